@@ -20,6 +20,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -38,7 +39,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sessi
 def apply_session_conf(spark: SparkSession) -> None:
     """Set the runtime options the operators rely on (UTC clock, AQE, skew joins)."""
     for key, value in SESSION_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         try:
             spark.conf.set(key, value)
