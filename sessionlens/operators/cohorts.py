@@ -24,7 +24,8 @@ def assign_folds(sessions: DataFrame, k: int = config.N_FOLDS, seed: int = confi
     """
     keyed = sessions.select("session_id", cohort_col).distinct().withColumn(
         "_h", F.xxhash64(F.lit(seed), F.col("session_id")))
-    pos = group_positions(keyed, [cohort_col], ["_h", "session_id"], "_pos", broadcast_offsets=True)
+    # 4,096 ranges of the hash split a cohort evenly, so each numbering window is small.
+    pos = group_positions(keyed, [cohort_col], ["_h", "session_id"], [F.shiftright("_h", 52)], "_pos")
     return pos.select("session_id", cohort_col, F.pmod(F.col("_pos"), F.lit(k)).cast("int").alias("fold"))
 
 

@@ -3,52 +3,41 @@
 ``Window.partitionBy(g).orderBy(o)`` with ``row_number`` sorts every group in
 a single task, which fails when one group (a kiosk session, a whole cohort)
 holds a large share of the rows. :func:`group_positions` computes the same
-zero-based positions without that bottleneck:
-
-1. range-partition by (group, order) so a large group is split over several
-   partitions, and sort within partitions;
-2. number rows inside each partition (``monotonically_increasing_id`` is the
-   partition index in the high bits and the row's place in the low bits);
-3. count rows per (partition, group) - a table with at most
-   (#groups + #partitions) rows - and turn the counts into offsets with a
-   running sum over partitions of the same group;
-4. add the offset of each row's (partition, group) to its local number.
-
-The result depends only on the total order of (group, order), not on how
-the input was partitioned, provided the order columns break all ties.
+zero-based positions without that bottleneck. The caller gives bucket
+expressions that are monotone in the order (for example the file and a range
+of line numbers, or a range of a hash) so that every bucket is small:
+
+1. count rows per (group, bucket) - a partial aggregation;
+2. turn the counts into offsets with a running sum over the buckets of a
+   group (that table has one row per bucket, not per row);
+3. number rows inside each bucket with a window over (group, bucket), whose
+   partitions are bounded by the bucket size, and add the offset.
+
+Everything is derived from the data, so the result does not depend on how
+the input is partitioned, and a retried task recomputes the same numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def group_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                    out_col: str = "position", num_partitions: int | None = None,
-                    broadcast_offsets: bool = False) -> DataFrame:
-    """Add ``out_col``: zero-based position of each row within its group in order.
-
-    ``broadcast_offsets`` may be set when the number of groups is known to be
-    small (for example a handful of cohorts); the offsets table then has at
-    most (#groups x #partitions) rows and is broadcast. Otherwise it is joined
-    back with a shuffle on (partition, group), which splits large groups
-    evenly because the partition index is part of the key.
+                    buckets: Sequence[Column], out_col: str = "position") -> DataFrame:
+    """Add ``out_col``: zero-based position of each row within its group in ``order_cols`` order.
+
+    ``buckets`` must be non-decreasing along the order within a group; ties
+    in ``order_cols`` should only occur between identical rows.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *group_cols, *order_cols)
-              .sortWithinPartitions(*group_cols, *order_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    chunks = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    w = Window.partitionBy(*group_cols).orderBy("_pid")
-    offsets = chunks.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt")).drop("_cnt")
-    if broadcast_offsets:
-        offsets = F.broadcast(offsets)
-    joined = ranged.join(offsets, ["_pid", *group_cols])
-    return (joined.withColumn(out_col, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("long"))
-            .drop("_pid", "_mid", "_first", "_offset"))
+    names = [f"_bucket{i}" for i in range(len(buckets))]
+    b = df.withColumns(dict(zip(names, buckets)))
+    counts = b.groupBy(*group_cols, *names).agg(F.count(F.lit(1)).alias("_cnt"))
+    w = Window.partitionBy(*group_cols).orderBy(*names)
+    offsets = counts.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt")).drop("_cnt")
+    joined = b.join(offsets, [*group_cols, *names])
+    local = F.row_number().over(Window.partitionBy(*group_cols, *names).orderBy(*order_cols)) - 1
+    return joined.withColumn(out_col, (F.col("_offset") + local).cast("long")).drop("_offset", *names)

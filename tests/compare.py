@@ -30,6 +30,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer():
+            return v
         return float(f"{v:.9g}")
     if hasattr(v, "item"):
         return _norm(v.item())
