@@ -330,9 +330,10 @@ def vocabulary_dwell_stats(prepared: DataFrame, vocab: DataFrame) -> DataFrame:
     """Dwell n, sum, mean, min and highest level for every listed value of each stage.
 
     Events are unpivoted into (column, value) pairs and matched to the fixed
-    vocabulary with a null-safe broadcast join; a second broadcast join on the
-    stage alone gives every (session, stage) its full list of entries, so
-    listed values that never occur still get a row.
+    vocabulary with a null-safe broadcast join and aggregated; the stage's
+    full list of entries (a broadcast join on the stage alone) is then
+    left-joined to the statistics, so listed values that never occur still
+    get a row.
     """
     v = F.broadcast(vocab.select(F.col("stage").alias(STAGE), "column_name", "position",
                                  F.col("value").alias("vocab_value")))
@@ -346,16 +347,14 @@ def vocabulary_dwell_stats(prepared: DataFrame, vocab: DataFrame) -> DataFrame:
                          & pairs["v"].eqNullSafe(v["vocab_value"])).select(
         pairs[SESSION], pairs[STAGE], pairs["column_name"], v["position"], pairs["level"],
         pairs["elapsed_time_diff"])
-    sessions = prepared.filter(_first_row()).select(*KEYS)
-    grid = sessions.join(v.select(STAGE, "column_name", "position"), STAGE)
-    placeholders = grid.select(SESSION, STAGE, "column_name", "position",
-                               F.lit(None).cast("int").alias("level"),
-                               F.lit(None).cast("bigint").alias("elapsed_time_diff"))
     d = F.col("elapsed_time_diff")
-    return (matched.unionByName(placeholders)
-            .groupBy(*KEYS, "column_name", "position")
-            .agg(F.count(d).alias("n"), F.sum(d).alias("sum"), F.avg(d).alias("mean"), F.min(d).alias("min"),
-                 F.max("level").alias("max_level")))
+    stats = matched.groupBy(*KEYS, "column_name", "position").agg(
+        F.count(d).alias("n"), F.sum(d).alias("sum"), F.avg(d).alias("mean"), F.min(d).alias("min"),
+        F.max("level").alias("max_level"))
+    grid = prepared.filter(_first_row()).select(*KEYS).join(v.select(STAGE, "column_name", "position"), STAGE)
+    out = grid.join(stats, [*KEYS, "column_name", "position"], "left")
+    return out.select(*KEYS, "column_name", "position", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+                      "sum", "mean", "min", "max_level")
 
 
 def milestone_gaps(events: DataFrame, pairs: DataFrame) -> DataFrame:

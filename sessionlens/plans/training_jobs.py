@@ -10,6 +10,7 @@ with the final score.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -25,7 +26,7 @@ from sessionlens.operators import events as ev
 from sessionlens.operators import labels as lb
 from sessionlens.operators import matrix as mx
 from sessionlens.operators import training as tr
-from sessionlens.runtime import apply_session_conf, new_work_dir
+from sessionlens.runtime import apply_session_conf, new_work_dir, work_root
 from sessionlens.sources.tables import read_events, read_labels, read_rules
 
 KEYS = ("session_id", "level_group")
@@ -239,16 +240,35 @@ def chained_cv(spark: SparkSession, table: DataFrame, kept: dict[str, list[str]]
         "session_id", F.col("target").cast("int"), F.col("fold").cast("int"), F.col("label").cast("int"), "score")
 
 
-def _settings_for_run(**overrides) -> tr.TreeSettings:
-    return tr.TreeSettings(**overrides)
+def _table_once(spark, events, labels, cohorts, data_dir, run_dir, families):
+    """The run's training table: reused when a finished one exists in ``run_dir``."""
+    table = _read_or_none(spark, f"{run_dir}/training_table")
+    selection = _read_or_none(spark, f"{run_dir}/selection")
+    if table is None or selection is None:
+        return build_training_table(spark, events, labels, cohorts, data_dir, run_dir, families)
+    kept: dict[str, list[str]] = {}
+    for r in selection.orderBy("level_group", "position").collect():
+        kept.setdefault(r["level_group"], []).append(r["feature"])
+    return table, kept
+
+
+def default_run_dir(spark: SparkSession, data_dir: str, settings: tr.TreeSettings, with_extra: bool) -> str:
+    """Run folder keyed by the inputs and settings, so a rerun resumes the same run."""
+    key = hashlib.sha1(json.dumps([data_dir, asdict(settings), with_extra], sort_keys=True).encode()).hexdigest()
+    return f"{work_root(spark)}/training_run/{key[:16]}"
 
 
 def run_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                  settings: tr.TreeSettings | None = None, families: Sequence[str] | None = None,
                  with_extra: bool = False, targets=config.TARGETS):
-    """Features, pruning, folds and the chained run; returns (oof, table, kept, run_dir, cohorts)."""
-    run_dir = run_dir or new_work_dir(spark, "training_run")
+    """Features, pruning, folds and the chained run; returns (oof, table, kept, run_dir, cohorts).
+
+    Without ``run_dir`` the run folder is derived from the inputs and
+    settings: finished steps (feature table, per-target scores) found there
+    are reused, which is how a stopped run resumes.
+    """
     settings = settings or tr.TreeSettings()
+    run_dir = run_dir or default_run_dir(spark, data_dir, settings, with_extra)
     if with_extra:
         from sessionlens.plans.raw_ingest import merged_training_data
         events, labels = merged_training_data(spark, data_dir)
@@ -257,7 +277,7 @@ def run_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
         labels = labels.drop("cohort")
     else:
         events, labels, cohorts = _primary_inputs(spark, data_dir)
-    table, kept = build_training_table(spark, events, labels, cohorts, data_dir, run_dir, families)
+    table, kept = _table_once(spark, events, labels, cohorts, data_dir, run_dir, families)
     gaps = ev.stage_transition_gaps(events)
     oof = chained_cv(spark, table, kept, gaps, run_dir, settings, targets)
     manifest = spark.createDataFrame(manifest_rows(kept, targets), "target int, position int, feature string")
@@ -319,8 +339,7 @@ def batch_scoring(spark: SparkSession, data_dir: str, run_dir: str | None = None
     For fold f, target q uses as chained inputs the scores the fold-f models
     of earlier targets gave the same session in this pass.
     """
-    if run_dir is None or _read_or_none(spark, f"{run_dir}/training_table") is None:
-        _, _, _, run_dir, _ = run_training(spark, data_dir, run_dir, settings)
+    _, _, _, run_dir, _ = run_training(spark, data_dir, run_dir, settings)
     table = spark.read.parquet(f"{run_dir}/training_table")
     sel = spark.read.parquet(f"{run_dir}/selection").orderBy("level_group", "position").collect()
     kept: dict[str, list[str]] = {}

@@ -19,6 +19,10 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # A union must not claim its children's hash partitioning: with adaptive
+    # coalescing the children can be laid out differently, and a group-by
+    # above the union would then miss matching keys.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sessionlens.runtime import apply_session_conf
+
 EVENT_SCHEMA = T.StructType([
     T.StructField("session_id", T.LongType()),
     T.StructField("index", T.LongType()),
@@ -114,7 +116,12 @@ def check_schema(df: DataFrame, expected: T.StructType, name: str) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = True) -> DataFrame:
-    """Read one table; with ``validate`` the declared schema is enforced."""
+    """Read one table; with ``validate`` the declared schema is enforced.
+
+    Also pins the session options the operators rely on (UTC clock, adaptive
+    execution, see :data:`sessionlens.runtime.SESSION_CONF`).
+    """
+    apply_session_conf(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     expected = TABLE_SCHEMAS.get(name)
     if expected is not None and validate:
