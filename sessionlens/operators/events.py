@@ -19,10 +19,14 @@ from sessionlens.functions.columns import clip, fill_placeholder, id_digit_pair,
 SESSION = "session_id"
 STAGE = "level_group"
 ORDER = ("index", "elapsed_time")
+# Rows equal in index and elapsed_time are ordered by their other columns
+# (ascending, nulls first), so that every lag is deterministic.
+TIE_BREAK = ("screen_coor_x", "screen_coor_y", "room_coor_x", "room_coor_y", "hover_duration",
+             "event_name", "name", "fqid", "room_fqid", "text_fqid", "text", "page", "level")
 
 
-def stage_window(order=ORDER):
-    return Window.partitionBy(SESSION, STAGE).orderBy(*order)
+def stage_window(order=ORDER + TIE_BREAK):
+    return Window.partitionBy(SESSION, STAGE).orderBy(*[F.col(c).asc_nulls_first() for c in order])
 
 
 def add_dwell(events: DataFrame, lo: int = config.DWELL_MIN, hi: int = config.DWELL_MAX) -> DataFrame:

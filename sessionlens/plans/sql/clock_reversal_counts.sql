@@ -8,6 +8,6 @@ WITH p AS (
          abs(screen_coor_x - lag(screen_coor_x) OVER w) AS location_x_diff,
          abs(screen_coor_y - lag(screen_coor_y) OVER w) AS location_y_diff
   FROM game_events
-  WINDOW w AS (PARTITION BY session_id, level_group ORDER BY index, elapsed_time)
+  WINDOW w AS (PARTITION BY session_id, level_group ORDER BY index, elapsed_time, screen_coor_x ASC NULLS FIRST, screen_coor_y ASC NULLS FIRST, room_coor_x ASC NULLS FIRST, room_coor_y ASC NULLS FIRST, hover_duration ASC NULLS FIRST, event_name ASC NULLS FIRST, name ASC NULLS FIRST, fqid ASC NULLS FIRST, room_fqid ASC NULLS FIRST, text_fqid ASC NULLS FIRST, text ASC NULLS FIRST, page ASC NULLS FIRST, level ASC NULLS FIRST)
 )
 SELECT session_id, level_group, count(*) FILTER (WHERE time_step < 0) AS n_reversals FROM p GROUP BY ALL
