@@ -30,6 +30,8 @@ from sessionlens.runtime import apply_session_conf, new_work_dir, work_root
 from sessionlens.sources.tables import read_events, read_labels, read_rules
 
 KEYS = ("session_id", "level_group")
+# Version of the run folder's layout; part of the key of resumable runs.
+RUN_LAYOUT = 2
 
 
 # ---------------------------------------------------------------------------
@@ -79,8 +81,9 @@ def build_training_table(spark: SparkSession, events: DataFrame, labels: DataFra
     """Feature rows per session and stage, pruned, labelled and folded; written under ``out_dir``.
 
     Returns (table, kept) where ``table`` has session_id, level_group, cohort,
-    fold, features (map of kept feature to value) and labels (map of target
-    to label), and ``kept`` maps each stage to its ordered feature names.
+    fold, features (array of the stage's kept feature values, in ``kept``
+    order) and labels (map of target to label), and ``kept`` maps each stage
+    to its ordered feature names.
     """
     long = feature_matrix(spark, events, data_dir, families)
     long.write.mode("overwrite").parquet(f"{out_dir}/feature_matrix")
@@ -92,8 +95,12 @@ def build_training_table(spark: SparkSession, events: DataFrame, labels: DataFra
     kept: dict[str, list[str]] = {}
     for r in kept_rows:
         kept.setdefault(r["level_group"], []).append(r["feature"])
-    feats = (long.join(F.broadcast(selection.select("level_group", "feature")), ["level_group", "feature"], "left_semi")
-             .groupBy(*KEYS).agg(F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("features")))
+    # Every family emits each of its features for every (session, stage), so
+    # sorting the kept values by position gives an array aligned with ``kept``.
+    # The selection has one row per (stage, feature) of the spec: a fixed size.
+    fv = (long.join(F.broadcast(selection), ["level_group", "feature"])
+          .groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct("position", "value"))).alias("_fv")))
+    feats = fv.select(*KEYS, F.transform("_fv", lambda x: x["value"]).alias("features"))
     stage_labels = lb.attach_stage_labels(events, labels)
     label_maps = (stage_labels.groupBy(*KEYS)
                   .agg(F.map_from_entries(F.collect_list(F.struct("target", "label"))).alias("labels")))
@@ -199,9 +206,12 @@ def target_rows(table: DataFrame, q: int, kept: dict[str, list[str]], scores: Da
         s = F.coalesce(F.col("s"), F.array_repeat(F.lit(None).cast("double"), config.N_TARGETS))
     else:
         s = F.array_repeat(F.lit(None).cast("double"), config.N_TARGETS)
-    values = tr.map_values("features", kept.get(stage, [])) + chained_values(q, stage, s)
+    k = len(kept.get(stage, []))
+    own = F.coalesce(F.col("features"), F.array_repeat(F.lit(None).cast("double"), k))
+    vector = tr.array_vector(F.concat(own, F.array(*chained_values(q, stage, s))),
+                             k + len(chained_names(q, stage)))
     return rows.select("session_id", "fold", "label", F.col("label").cast("double").alias("label_d"),
-                       tr.feature_vector(values).alias("features"))
+                       vector.alias("features"))
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -254,7 +264,8 @@ def _table_once(spark, events, labels, cohorts, data_dir, run_dir, families):
 
 def default_run_dir(spark: SparkSession, data_dir: str, settings: tr.TreeSettings, with_extra: bool) -> str:
     """Run folder keyed by the inputs and settings, so a rerun resumes the same run."""
-    key = hashlib.sha1(json.dumps([data_dir, asdict(settings), with_extra], sort_keys=True).encode()).hexdigest()
+    key = hashlib.sha1(json.dumps([RUN_LAYOUT, data_dir, asdict(settings), with_extra],
+                                  sort_keys=True).encode()).hexdigest()
     return f"{work_root(spark)}/training_run/{key[:16]}"
 
 
@@ -346,20 +357,22 @@ def batch_scoring(spark: SparkSession, data_dir: str, run_dir: str | None = None
     for r in sel:
         kept.setdefault(r["level_group"], []).append(r["feature"])
     gaps = ev.stage_transition_gaps(read_events(spark, data_dir))
-    out = []
-    for f in range(config.N_FOLDS):
+
+    def score_fold(f: int) -> None:
         prior: DataFrame | None = None
         for q in config.TARGETS:
             rows = target_rows(table, q, kept, prior, gaps, labelled_only=False)
             model = tr.load_classifier(f"{run_dir}/models/target={q}/fold={f}")
             pred = model.transform(rows)
-            scored = pred.select("session_id", F.lit(q).alias("target"), F.lit(f).alias("fold"),
-                                 tr.positive_probability(pred).alias("score"))
+            scored = pred.select("session_id", F.lit(q).alias("target"), tr.positive_probability(pred).alias("score"))
             path = f"{run_dir}/batch_scores/fold={f}/target={q}"
             scored.write.mode("overwrite").parquet(path)
-            scored = spark.read.parquet(path)
+            scored = spark.read.parquet(path).withColumn("target", F.lit(q))
             prior = scored if prior is None else prior.unionByName(scored)
-            out.append(path)
+
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=config.N_FOLDS) as pool:
+        list(pool.map(score_fold, range(config.N_FOLDS)))
     return spark.read.parquet(f"{run_dir}/batch_scores").select(
         "session_id", F.col("target").cast("int"), F.col("fold").cast("int"), "score")
 
@@ -378,7 +391,7 @@ def _summary_setup(spark: SparkSession, data_dir: str, q: int, run_dir: str):
     names = kept.get(stage, [])
     base = table.filter(F.col("level_group") == stage).withColumn("label", F.col("labels")[q].cast("int"))
     rows = base.select("session_id", "fold", "label", F.col("label").cast("double").alias("label_d"),
-                       tr.feature_vector(tr.map_values("features", names)).alias("features"))
+                       tr.array_vector(F.col("features"), len(names)).alias("features"))
     return rows, names
 
 
