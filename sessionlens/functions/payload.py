@@ -40,10 +40,13 @@ JSON_OPTIONS = {
 
 
 def _rewrite_token(t: Column) -> Column:
+    # Text outside strings holds only punctuation, numbers and the three bare
+    # words, so plain replacement is exact there; inside strings only \xNN
+    # escapes need rewriting.
     quoted = t.startswith("'") | t.startswith('"')
-    inside = F.regexp_replace(t, _HEX_ESCAPE, r"$1\\u00$2")
-    outside = F.regexp_replace(F.regexp_replace(F.regexp_replace(
-        t, r"\bNone\b", "null"), r"\bTrue\b", "true"), r"\bFalse\b", "false")
+    inside = F.when(t.contains("\\x"), F.regexp_replace(t, _HEX_ESCAPE, r"$1\\u00$2")).otherwise(t)
+    outside = F.replace(F.replace(F.replace(t, F.lit("None"), F.lit("null")), F.lit("True"), F.lit("true")),
+                        F.lit("False"), F.lit("false"))
     return F.when(quoted, inside).otherwise(outside)
 
 

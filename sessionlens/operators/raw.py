@@ -62,9 +62,16 @@ def payload_dialect(lines: DataFrame, probe: str = config.JSON_PROBE,
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their decoded payload struct and an ``ok`` flag."""
+    """Lines with their decoded payload struct ``_d`` and an ``ok`` flag.
+
+    The decoded struct is produced by a one-element ``inline`` generator, so
+    the parse runs once per line: the optimizer would otherwise copy the
+    parsing expression into every filter and projection that reads it.
+    """
     d = pl.decode_payload(F.col("payload"))
-    return lines.withColumn("_d", d).withColumn("ok", pl.is_decodable(F.col("payload"), F.col("_d")))
+    one = F.array(F.struct(d.alias("_d")))
+    decoded = lines.select("*", F.inline(one))
+    return decoded.withColumn("ok", pl.is_decodable(F.col("payload"), F.col("_d")))
 
 
 def decoded_events(checked: DataFrame, keep=("batch_id", "client_time_text")) -> DataFrame:
@@ -175,17 +182,22 @@ def decode_raw(raw: DataFrame, min_lines: int | None = config.MIN_FILE_LINES) ->
 
 
 def convert(raw: DataFrame, rules: DataFrame, repairs: DataFrame,
-            min_lines: int | None = config.MIN_FILE_LINES):
+            min_lines: int | None = config.MIN_FILE_LINES, persist_dir: str | None = None):
     """Raw lines to (clean events, derived outcomes, quarantine, decoded lines).
 
     Clean events carry their line's ``batch_id``, ``file_path`` and ``seq``
     so they can be written per batch; text is repaired from the fixed repair
-    table.
+    table. With ``persist_dir`` the decoded lines are written there once and
+    read back, so labels, cleaning and quarantine do not each decode again
+    and a failed later step restarts from the written table.
     """
     from sessionlens.operators.events import repair_text
     from sessionlens.operators.labels import derive_outcomes
 
     checked = decode_raw(raw, min_lines)
+    if persist_dir:
+        checked.write.mode("overwrite").parquet(f"{persist_dir}/decoded_lines")
+        checked = raw.sparkSession.read.parquet(f"{persist_dir}/decoded_lines")
     decoded = decoded_events(checked)
     rebased = clean_session_lines(exclude_and_number(decoded))
     events = conform_events(rebased, carry=("batch_id", "file_path", "seq"))

@@ -88,10 +88,11 @@ def derive_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return lb.derive_outcomes(_decoded(spark, data_dir), read_rules(spark, data_dir, "outcome_rules"))
 
 
-def converted(spark: SparkSession, data_dir: str, min_lines: int | None = config.MIN_FILE_LINES):
-    """(clean events, outcomes, quarantine, decoded) of the raw logs, lazily."""
+def converted(spark: SparkSession, data_dir: str, min_lines: int | None = config.MIN_FILE_LINES,
+              persist_dir: str | None = None):
+    """(clean events, outcomes, quarantine, decoded) of the raw logs."""
     return rw.convert(_raw(spark, data_dir), read_rules(spark, data_dir, "outcome_rules"),
-                      read_rules(spark, data_dir, "text_repairs"), min_lines)
+                      read_rules(spark, data_dir, "text_repairs"), min_lines, persist_dir)
 
 
 EVENT_OUTPUT = "events"
@@ -138,7 +139,7 @@ def write_batches(spark: SparkSession, data_dir: str, out_dir: str, done: Iterab
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     done = sorted(set(done))
-    events, outcomes, quarantined, decoded = converted(spark, data_dir)
+    events, outcomes, quarantined, decoded = converted(spark, data_dir, persist_dir=f"{out_dir}/_work")
     pending = pending_batches(rw.harmonize_layouts(_raw(spark, data_dir)), done)
     pend_ids = pending.select("batch_id")
     labels = _label_batches(outcomes, decoded)

@@ -64,7 +64,14 @@ def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, events: DataFrame, data_dir: str,
                    families: Sequence[str] | None = None) -> DataFrame:
-    prepared = ev.prepare_events(events)
+    """Long feature matrix of ``events``.
+
+    The prepared events (one window pass) are cached: every family reads them,
+    and the cache keeps their partitioning by (session_id, level_group), so
+    the families' aggregations need no further shuffle. A lost cached block
+    is recomputed from its lineage.
+    """
+    prepared = ev.prepare_events(events).persist()
     return mx.session_feature_matrix(
         prepared, vocab=read_rules(spark, data_dir, "stage_vocab"), pairs=read_rules(spark, data_dir, "milestone_pairs"),
         boxes=read_rules(spark, data_dir, "click_boxes"), events=events, families=families)
