@@ -1,9 +1,11 @@
 """Per-event operators on the cleaned event log.
 
-The event log is ordered within each session and stage by ``index`` and then
-``elapsed_time``. One window specification keyed by (session_id,
-level_group) serves every lag, so Spark sorts each shuffle partition once and
-the aggregations downstream reuse the same hash partitioning.
+The event log is ordered within each session and stage by ``index``, then
+``elapsed_time``, then the remaining columns. Steps between consecutive
+events come from windows over bounded buckets of consecutive index values
+(see :func:`previous_values`), so one very long session never lands in a
+single task; the feature aggregations downstream are partial (map-side)
+aggregations.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens import config
-from sessionlens.functions.columns import clip, fill_placeholder, id_digit_pair, safe_div, stage_of_level
+from sessionlens.functions.columns import clip, fill_placeholder, id_digit_pair, int_div, safe_div, stage_of_level
 
 SESSION = "session_id"
 STAGE = "level_group"
@@ -25,31 +27,68 @@ TIE_BREAK = ("screen_coor_x", "screen_coor_y", "room_coor_x", "room_coor_y", "ho
              "event_name", "name", "fqid", "room_fqid", "text_fqid", "text", "page", "level")
 
 
+# Rows of a stage are cut into buckets of this many consecutive index values;
+# every window runs inside one bucket, so no task sorts a whole long stage.
+INDEX_BUCKET = 100_000
+STEP_COLUMNS = ("elapsed_time", "screen_coor_x", "screen_coor_y")
+
+
+def _order_cols(order=ORDER + TIE_BREAK):
+    return [F.col(c).asc_nulls_first() for c in order]
+
+
 def stage_window(order=ORDER + TIE_BREAK):
-    return Window.partitionBy(SESSION, STAGE).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return Window.partitionBy(SESSION, STAGE).orderBy(*_order_cols(order))
 
 
-def add_dwell(events: DataFrame, lo: int = config.DWELL_MIN, hi: int = config.DWELL_MAX) -> DataFrame:
-    """Add the time since the previous event of the stage (``elapsed_time_diff``).
+def previous_values(events: DataFrame, columns=STEP_COLUMNS, index_bucket: int = INDEX_BUCKET) -> DataFrame:
+    """Add ``_prev_<c>`` (the value of the previous row of the stage) and ``stage_first``.
 
-    The first event of a stage gets 0; the step is clipped into [lo, hi], so a
-    clock step back gives 0. ``time_step`` keeps the unclipped step (null on
-    the first row) and ``stage_row`` numbers the rows of the stage from 1.
+    Rows are ordered within (session_id, level_group) by index, elapsed_time
+    and the tie-break columns. A window over (session, stage, index bucket)
+    gives the previous row inside each bucket. For the first row of a bucket
+    the previous row is the last row of the nearest earlier bucket: one small
+    aggregate per (session, stage, bucket) takes each bucket's last row, and a
+    lag over the buckets of a stage (one row per bucket) hands it on. A very
+    long stage is thus spread over many tasks and no window holds more than
+    one bucket.
     """
-    w = stage_window()
-    step = F.col("elapsed_time") - F.lag("elapsed_time").over(w)
-    return (events
+    keyed = events.withColumn("_bucket", int_div("index", index_bucket))
+    w = Window.partitionBy(SESSION, STAGE, "_bucket").orderBy(*_order_cols())
+    local = keyed.withColumn("_rn", F.row_number().over(w)).withColumns(
+        {f"_local_{c}": F.lag(c).over(w) for c in columns})
+    # The largest struct (fields in order, nulls first) is the bucket's last row.
+    last = keyed.groupBy(SESSION, STAGE, "_bucket").agg(F.max(F.struct(
+        *[F.col(c) for c in ORDER + TIE_BREAK], *[F.col(c).alias(f"_v_{c}") for c in columns])).alias("_last"))
+    edges = last.select(SESSION, STAGE, "_bucket",
+                        F.lag("_last").over(Window.partitionBy(SESSION, STAGE).orderBy("_bucket")).alias("_edge"))
+    joined = local.join(edges, [SESSION, STAGE, "_bucket"])
+    starts = F.col("_rn") == 1
+    out = joined.withColumns({
+        f"_prev_{c}": F.when(starts, F.col("_edge").getField(f"_v_{c}")).otherwise(F.col(f"_local_{c}"))
+        for c in columns})
+    out = out.withColumn("stage_first", starts & F.col("_edge").isNull())
+    return out.drop("_bucket", "_rn", "_edge", *[f"_local_{c}" for c in columns])
+
+
+def add_steps(events: DataFrame, lo: int = config.DWELL_MIN, hi: int = config.DWELL_MAX,
+              index_bucket: int = INDEX_BUCKET) -> DataFrame:
+    """Add dwell, the unclipped clock step and the screen movement of every event.
+
+    ``elapsed_time_diff`` (dwell) is the time since the previous event of the
+    stage, 0 on the first row, clipped into [lo, hi] so a clock step back
+    gives 0; ``time_step`` is the unclipped step (null on the first row);
+    ``location_x_diff`` and ``location_y_diff`` are absolute screen steps,
+    null when either end is null; ``stage_first`` marks the stage's first row.
+    """
+    prev = previous_values(events, STEP_COLUMNS, index_bucket)
+    step = F.col("elapsed_time") - F.col("_prev_elapsed_time")
+    return (prev
             .withColumn("time_step", step)
-            .withColumn("elapsed_time_diff", clip(F.coalesce(F.col("time_step"), F.lit(0)), lo, hi).cast("long"))
-            .withColumn("stage_row", F.row_number().over(w)))
-
-
-def add_movement(events: DataFrame, x: str = "screen_coor_x", y: str = "screen_coor_y") -> DataFrame:
-    """Absolute screen step from the previous event of the stage; null if either end is null."""
-    w = stage_window()
-    return (events
-            .withColumn("location_x_diff", F.abs(F.col(x) - F.lag(x).over(w)))
-            .withColumn("location_y_diff", F.abs(F.col(y) - F.lag(y).over(w))))
+            .withColumn("elapsed_time_diff", clip(F.coalesce(step, F.lit(0)), lo, hi).cast("long"))
+            .withColumn("location_x_diff", F.abs(F.col("screen_coor_x") - F.col("_prev_screen_coor_x")))
+            .withColumn("location_y_diff", F.abs(F.col("screen_coor_y") - F.col("_prev_screen_coor_y")))
+            .drop(*[f"_prev_{c}" for c in STEP_COLUMNS]))
 
 
 def fill_categories(events: DataFrame, columns=config.PLACEHOLDER_COLUMNS) -> DataFrame:
@@ -63,8 +102,7 @@ def prepare_events(events: DataFrame, drop_settings: bool = True) -> DataFrame:
     Repeated rows stay as separate events. The player settings columns are
     dropped unless ``drop_settings`` is false.
     """
-    out = add_movement(add_dwell(events))
-    out = fill_categories(out)
+    out = fill_categories(add_steps(events))
     if drop_settings:
         out = out.drop("fullscreen", "hq", "music")
     return out
@@ -161,7 +199,7 @@ def quality_checks(events: DataFrame) -> DataFrame:
     group-by over every column (nulls compare equal there).
     """
     cols = list(events.columns)
-    stepped = add_dwell(events)
+    stepped = add_steps(events)
     stage_ok = stage_of_level("level")
     checks = stepped.agg(
         F.count_if(F.col("level").isNull() | (F.col("level") < 0) | (F.col("level") > 22)).alias("level_out_of_range"),

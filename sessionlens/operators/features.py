@@ -11,9 +11,9 @@ null measure, so absent keys come out with count 0 and null statistics
 without any grid join.
 
 The input of every family is the output of
-:func:`sessionlens.operators.events.prepare_events`, whose window already
-hash-partitions the data by (session_id, level_group); the aggregations below
-group by a superset of those keys and so add no shuffle of their own.
+:func:`sessionlens.operators.events.prepare_events`. Every aggregation is
+partial: rows are combined map-side before the shuffle, so a very long
+session is summarised across many tasks.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ KEYS = (SESSION, STAGE)
 
 
 def _first_row() -> Column:
-    return F.col("stage_row") == 1
+    return F.col("stage_first")
 
 
 def _member_array(entries: Sequence[tuple[Column, dict[str, Column]]], key_fields: Sequence[str],

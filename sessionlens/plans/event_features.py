@@ -85,7 +85,7 @@ def object_click_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_click_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     # The person rule reads the raw fqid (not the filled placeholder).
-    prepared = ev.add_movement(ev.add_dwell(read_events(spark, data_dir)))
+    prepared = ev.add_steps(read_events(spark, data_dir))
     return fe.click_misses(prepared, read_rules(spark, data_dir, "click_boxes"), "person")
 
 

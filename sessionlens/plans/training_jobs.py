@@ -66,10 +66,8 @@ def feature_matrix(spark: SparkSession, events: DataFrame, data_dir: str,
                    families: Sequence[str] | None = None) -> DataFrame:
     """Long feature matrix of ``events``.
 
-    The prepared events (one window pass) are cached: every family reads them,
-    and the cache keeps their partitioning by (session_id, level_group), so
-    the families' aggregations need no further shuffle. A lost cached block
-    is recomputed from its lineage.
+    The prepared events are cached because every family reads them; a lost
+    cached block is recomputed from its lineage.
     """
     prepared = ev.prepare_events(events).persist()
     return mx.session_feature_matrix(

@@ -62,3 +62,15 @@ def test_approximate_quantiles_within_rank_error(spark, sf001):
     approx = {(r[0], r[1], r[2], r[3]): r[4] for r in P.approx_dwell_quantiles(spark, sf001).collect()}
     assert exact.keys() == approx.keys()
     assert all(exact[k] == approx[k] for k in exact)
+
+
+def test_steps_do_not_depend_on_bucket_size(spark, odd):
+    from sessionlens.operators import events as ev
+
+    events = read_events(spark, odd)
+    cols = ["session_id", "level_group", "index", "elapsed_time", "screen_coor_x", "time_step",
+            "elapsed_time_diff", "location_x_diff", "location_y_diff", "stage_first"]
+    small = ev.add_steps(events, index_bucket=7).select(*cols).toPandas()
+    whole = ev.add_steps(events, index_bucket=10**12).select(*cols).toPandas()
+    assert rows_of(small, cols) == rows_of(whole, cols)
+    assert int(small.stage_first.sum()) == events.select("session_id", "level_group").distinct().count()
