@@ -389,14 +389,17 @@ def milestone_gap_totals(events: DataFrame, pairs: DataFrame) -> DataFrame:
         F.when(F.count_if(F.col("index_gap").isNull()) == 0, F.sum("index_gap")).alias("index_gap_total"))
 
 
-def _value_count_ranks(prepared: DataFrame, event_names) -> DataFrame:
+def _value_count_ranks(prepared: DataFrame, event_names, only_groups: DataFrame | None = None) -> DataFrame:
     """Dwell counted per distinct value, with running counts over the sorted values.
 
     The counting is a partial (map-side) aggregation, so a long session is
-    reduced to its distinct dwell values before anything is sorted.
+    reduced to its distinct dwell values before anything is sorted. With
+    ``only_groups`` (keys and event_name) the ranking is limited to those groups.
     """
     ev = prepared.filter(F.col("event_name").isin(list(event_names)))
     counts = ev.groupBy(*KEYS, "event_name", "elapsed_time_diff").agg(F.count(F.lit(1)).alias("c"))
+    if only_groups is not None:
+        counts = counts.join(only_groups, [*KEYS, "event_name"], "left_semi")
     w_all = Window.partitionBy(*KEYS, "event_name")
     w_run = w_all.orderBy("elapsed_time_diff").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (counts.withColumn("hi", F.sum("c").over(w_run))
@@ -440,11 +443,11 @@ def approx_rank_quantiles(prepared: DataFrame, event_names=config.EVENT_NAMES,
                           exact_limit: int = 1000) -> DataFrame:
     """Dwell quantiles per event name with a rank error below 1 % of the group size.
 
-    Groups of up to ``exact_limit`` values are answered exactly. Larger groups
-    use Spark's mergeable quantile sketch (``percentile_approx``, rank error
-    at most n/accuracy plus one rank from the rank convention), which merges
-    partial sketches map-side, so a very long session is summarised across
-    many tasks.
+    Groups of up to ``exact_limit`` values are answered exactly (only those
+    groups are ranked). Larger groups use Spark's mergeable quantile sketch
+    (``percentile_approx``, rank error at most n/accuracy plus one rank from
+    the rank convention), which merges partial sketches map-side, so a very
+    long session is summarised across many tasks and never sorted.
     """
     ev = prepared.filter(F.col("event_name").isin(list(event_names)))
     d = F.col("elapsed_time_diff")
@@ -454,8 +457,8 @@ def approx_rank_quantiles(prepared: DataFrame, event_names=config.EVENT_NAMES,
         *KEYS, "event_name", F.posexplode("approx").alias("i", "value"))
     big = big.withColumn("p", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1)).select(
         *KEYS, "event_name", "p", F.col("value").cast("bigint").alias("value"))
-    ranked = _value_count_ranks(prepared, event_names).filter(F.col("n") <= exact_limit)
-    small = _exact_hits(ranked, probs).drop("n")
+    small_groups = sketch.filter(F.col("n") <= exact_limit).select(*KEYS, "event_name")
+    small = _exact_hits(_value_count_ranks(prepared, event_names, small_groups), probs).drop("n")
     return _quantile_grid(prepared, event_names, probs).join(
         small.unionByName(big), [*KEYS, "event_name", "p"], "left")
 

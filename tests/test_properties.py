@@ -74,3 +74,26 @@ def test_steps_do_not_depend_on_bucket_size(spark, odd):
     whole = ev.add_steps(events, index_bucket=10**12).select(*cols).toPandas()
     assert rows_of(small, cols) == rows_of(whole, cols)
     assert int(small.stage_first.sum()) == events.select("session_id", "level_group").distinct().count()
+
+
+def test_large_groups_use_the_sketch_within_rank_error(spark, sf001):
+    from sessionlens.operators import events as ev
+    from sessionlens.operators import features as fe
+
+    prepared = ev.prepare_events(read_events(spark, sf001))
+    exact = fe.nearest_rank_quantiles(prepared).toPandas()
+    approx = fe.approx_rank_quantiles(prepared, exact_limit=5).toPandas()
+    keys = ["session_id", "level_group", "event_name", "p"]
+    merged = exact.merge(approx, on=keys, suffixes=("_e", "_a"))
+    assert len(merged) == len(exact)
+    values = prepared.select("session_id", "level_group", "event_name", "elapsed_time_diff").toPandas()
+    for row in merged.itertuples():
+        if row.value_e is None or row.value_e != row.value_e:
+            assert row.value_a is None or row.value_a != row.value_a
+            continue
+        group = values[(values.session_id == row.session_id) & (values.level_group == row.level_group)
+                       & (values.event_name == row.event_name)].elapsed_time_diff.sort_values().tolist()
+        n = len(group)
+        target = ((n - 1) * round(row.p * 1000) + 500) // 1000
+        ranks = [i for i, v in enumerate(group) if v == row.value_a]
+        assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n) + 1e-9
