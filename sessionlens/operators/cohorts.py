@@ -41,8 +41,8 @@ def merge_cohorts(primary_events: DataFrame, primary_labels: DataFrame,
     ``*_labels`` are long (session_id, target, label). Extra sessions are the
     sessions with labels whose id is not in the primary events; with
     ``full_only`` only those with all ``n_targets`` labels non-null. Extra
-    events are kept only for extra sessions. Returns (events, labels,
-    cohorts), each with a ``cohort`` column where it applies.
+    events are kept only for extra sessions. Returns (events, labels), each
+    with a ``cohort`` column.
     """
     primary_ids = primary_events.select("session_id").distinct()
     extra_ids = extra_labels.filter(F.col("session_id").isNotNull()).join(primary_ids, "session_id", "left_anti")

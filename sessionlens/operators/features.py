@@ -22,7 +22,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sessionlens import config
 from sessionlens.functions.columns import int_div, safe_div
@@ -285,8 +284,8 @@ def keyword_group_dwell(prepared: DataFrame, groups: Mapping[str, Sequence[str]]
     return out.select(*KEYS, "group_name", "n", "sum", "mean", "max", "min", "std")
 
 
-def _inside_any(boxes: DataFrame, kind: str, key_col: str, xcol: str = "room_coor_x", ycol: str = "room_coor_y"):
-    """Per-key box lists as a literal map expression (the box table is a fixed rule table)."""
+def _boxes_by_key(boxes: DataFrame, kind: str) -> dict:
+    """Boxes of one kind grouped by key (the box table is a fixed rule table, read once)."""
     rows = boxes.filter(F.col("kind") == kind).select("box_key", "x0", "x1", "y0", "y1").collect()
     by_key: dict[str, list] = {}
     for r in rows:
@@ -302,7 +301,7 @@ def click_misses(prepared: DataFrame, boxes: DataFrame, kind: str) -> DataFrame:
     edges count as outside; rows with both room coordinates null are not
     misses, a single null coordinate is.
     """
-    by_key = _inside_any(boxes, kind, "box_key")
+    by_key = _boxes_by_key(boxes, kind)
     x, y = F.col("room_coor_x"), F.col("room_coor_y")
     key_col = F.col("fqid") if kind == "object" else F.col("room_fqid")
     if kind == "object":
@@ -462,10 +461,3 @@ def approx_rank_quantiles(prepared: DataFrame, event_names=config.EVENT_NAMES,
     return _quantile_grid(prepared, event_names, probs).join(
         small.unionByName(big), [*KEYS, "event_name", "p"], "left")
 
-
-LONG_FEATURE_SCHEMA = T.StructType([
-    T.StructField(SESSION, T.LongType()),
-    T.StructField(STAGE, T.StringType()),
-    T.StructField("feature", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-])

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sessionlens import config
 from sessionlens.operators import cohorts as co
-from sessionlens.operators import evaluation as ev
 from sessionlens.operators import labels as lb
 from sessionlens.sources.tables import read_events, read_labels
 

@@ -4,7 +4,7 @@ import pytest
 
 from compare import compare, duck
 from sessionlens.plans import event_features, labels_eval, raw_ingest, training_jobs
-from sessionlens.plans import sql as reference_sql
+from sessionlens.plans import sql as expected_sql
 
 MODULES = (event_features, labels_eval, raw_ingest, training_jobs)
 
@@ -17,13 +17,13 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_matches_reference_sql(spark, sf001, name):
-    ok, msg = compare(job(name)(spark, sf001), duck(sf001), reference_sql.load(name))
+@pytest.mark.parametrize("name", expected_sql.names())
+def test_matches_expected_sql(spark, sf001, name):
+    ok, msg = compare(job(name)(spark, sf001), duck(sf001), expected_sql.load(name))
     assert ok, msg
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
-    ok, msg = compare(job(name)(spark, odd), duck(odd), reference_sql.load(name))
+@pytest.mark.parametrize("name", expected_sql.names())
+def test_matches_expected_sql_on_odd_rows(spark, odd, name):
+    ok, msg = compare(job(name)(spark, odd), duck(odd), expected_sql.load(name))
     assert ok, msg

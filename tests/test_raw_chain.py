@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-import raw_reference as ref
+import raw_brute_force as ref
 from compare import rows_of
 from sessionlens.plans import raw_ingest as R
 
