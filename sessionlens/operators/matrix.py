@@ -25,13 +25,16 @@ def _long(df: DataFrame, name: F.Column, value: str) -> DataFrame:
 
 
 def _stack_stats(df: DataFrame, prefix: F.Column, stats: Sequence[str]) -> DataFrame:
-    parts = []
-    for s in stats:
-        parts.append(_long(df, F.concat(prefix, F.lit(f"_{s}")), s))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One long row per statistic, from a single pass over ``df``."""
+    items = F.array(*[F.struct(F.concat(prefix, F.lit(f"_{s}")).alias("feature"),
+                               F.col(s).cast("double").alias("value")) for s in stats])
+    return df.select(*KEYS, F.explode(items).alias("_f")).select(*KEYS, "_f.feature", "_f.value")
+
+
+def _stack_named(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One long row per column, named after the column, from a single pass."""
+    items = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
+    return df.select(*KEYS, F.explode(items).alias("_f")).select(*KEYS, "_f.feature", "_f.value")
 
 
 def _safe_name(c: F.Column) -> F.Column:
@@ -51,15 +54,14 @@ def session_feature_matrix(prepared: DataFrame, vocab: DataFrame | None = None,
 
     ``prepared`` is :func:`sessionlens.operators.events.prepare_events` of the
     event log; ``events`` (the unprepared log) is needed by the milestone and
-    screen families. All families read the same prepared plan, so Spark
-    reuses its single exchange by (session_id, level_group).
+    screen families. Each family is aggregated once and turned long in a
+    single pass.
     """
     enabled = set(families or FAMILIES)
     parts: list[DataFrame] = []
     if "activity" in enabled:
         a = fe.stage_activity_summary(prepared)
-        for c in ("n_events", "n_fqids", "dwell_total", "dwell_max", "n_idle", "hover_mean"):
-            parts.append(_long(a, F.lit(c), c))
+        parts.append(_stack_named(a, ("n_events", "n_fqids", "dwell_total", "dwell_max", "n_idle", "hover_mean")))
     if "distinct" in enabled:
         parts.append(_long(fe.stage_distinct_counts(prepared), F.concat(F.lit("nunique_"), F.col("column_name")),
                            "n_distinct"))
@@ -110,15 +112,14 @@ def session_feature_matrix(prepared: DataFrame, vocab: DataFrame | None = None,
         parts.append(_stack_stats(g, F.concat(F.lit("beat"), F.col("position").cast("string")),
                                   ["duration", "index_gap"]))
         t = fe.milestone_gap_totals(events, pairs)
-        parts.append(_long(t, F.lit("beat_duration_total"), "duration_total"))
-        parts.append(_long(t, F.lit("beat_index_gap_total"), "index_gap_total"))
+        parts.append(_stack_stats(t, F.lit("beat"), ["duration_total", "index_gap_total"]))
     if "screen" in enabled and events is not None:
         parts.append(_long(fe.screen_extent_ratio(events), F.lit("screen_ratio"), "ratio"))
     if "start" in enabled and events is not None:
         parts_df = ev.session_start_parts(events)
         stages = events.select(*KEYS).distinct().join(parts_df, "session_id")
-        for c in ("year", "month", "day", "hour"):
-            parts.append(_long(stages, F.lit(f"start_{c}"), c))
+        renamed = stages.select(*KEYS, *[F.col(c).alias(f"start_{c}") for c in ("year", "month", "day", "hour")])
+        parts.append(_stack_named(renamed, ("start_year", "start_month", "start_day", "start_hour")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
