@@ -153,3 +153,16 @@ def test_macro_f1_example(spark):
     assert pooled_macro_f1(df, 0.62).first()["f1"] == pytest.approx((2 / 3 + 4 / 5) / 2)
     one = spark.range(1).select(macro_f1(F.lit(0), F.lit(0), F.lit(0), F.lit(0)).alias("f")).first()["f"]
     assert one == 0.0
+
+
+def test_reader_rejects_missing_or_mistyped_columns(spark, sf001, tmp_path):
+    from sessionlens.sources.tables import SchemaMismatch, read_events
+
+    events = read_events(spark, sf001)
+    events.drop("hq").write.parquet(str(tmp_path / "missing" / "game_events.parquet"))
+    events.withColumn("level", F.col("level").cast("string")).write.parquet(
+        str(tmp_path / "mistyped" / "game_events.parquet"))
+    with pytest.raises(SchemaMismatch, match="missing column hq"):
+        read_events(spark, str(tmp_path / "missing"))
+    with pytest.raises(SchemaMismatch, match="column level is string"):
+        read_events(spark, str(tmp_path / "mistyped"))
