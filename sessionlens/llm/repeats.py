@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from sessionlens.llm.cells import cells
+from sessionlens.llm.cells import by_cell, cells
 from sessionlens.llm.tables import bounded, load, stored, whole_groups
 
 LENGTH = 400
@@ -153,7 +153,7 @@ def cut_contexts(rows: DataFrame, samples: DataFrame) -> DataFrame:
 
 def compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
     """``(anchor, context, start, end)``: the parts of each context that another context of its anchor repeats."""
-    rows = cells(contexts, "anchor", "context").select("cell", "anchor", "context", "offset", "bytes")
+    rows = by_cell(cells(contexts, "anchor", "context").select("cell", "anchor", "context", "offset", "bytes"))
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell", CONTEXTS_AT_ONCE):

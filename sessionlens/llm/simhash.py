@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sessionlens.llm.cells import cells
+from sessionlens.llm.cells import by_cell, cells
 from sessionlens.llm.components import connected_components
 from sessionlens.llm.tables import bounded, load, stored, whole_groups
 
@@ -131,7 +131,7 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     masks = [(1 << end) - (1 << start) for start, end in zip(bounds, bounds[1:])]
     signed = lambda mask: mask - (1 << BITS) if mask >> (BITS - 1) else mask
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(signed(a | b)))) for i, (a, b) in enumerate(combinations(masks, 2))])
-    rows = cells(prints.select("fingerprint", F.explode(keys).alias("bucket")), "bucket", "fingerprint").select("cell", "fingerprint")
+    rows = by_cell(cells(prints.select("fingerprint", F.explode(keys).alias("bucket")), "bucket", "fingerprint").select("cell", "fingerprint"))
 
     def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
