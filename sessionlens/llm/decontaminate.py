@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from sessionlens.llm.tables import bounded, load
+from sessionlens.llm.tables import bounded, load, result_schema
 
 GRAM = 8
 EDIT_SHARE = 0.1
@@ -194,8 +195,9 @@ def contaminated(
     text. Repeated rows are searched one by one; other columns are not read.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind, item_kind = rows.schema["id"].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
-    schema = f"id {kind}, item {item_kind}, edits long, similarity double, start long, end long"
+    item_kind = benchmark.schema[item_column].dataType
+    schema = result_schema(rows, f"item {item_kind.simpleString()}, edits long, similarity double, start long, end long")
+    arrow_kind = to_arrow_type(item_kind)
     out = docs.sparkSession.createDataFrame([], schema)
     for block in item_blocks(benchmark, item_column, item_text_column, edit_share, block_bytes):
         shared = docs.sparkSession.sparkContext.broadcast((block.ids, block.texts, block.edit_share))
@@ -206,11 +208,10 @@ def contaminated(
                 found = search(batch.column("text").to_pylist(), items)
                 row = [at for at, _ in found]
                 columns = list(zip(*[(items.ids[i], edits, 1 - edits / int(items.sizes[i]), start, end) for (_, i), (edits, start, end) in found.items()])) or [[]] * 5
-                kinds = [batch_kind, pa.int64(), pa.float64(), pa.int64(), pa.int64()]
+                kinds = [arrow_kind, pa.int64(), pa.float64(), pa.int64(), pa.int64()]
                 arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds)]
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row, pa.int64())), *arrays], ["id", "item", "edits", "similarity", "start", "end"])
 
-        batch_kind = pa.string() if item_kind == "string" else pa.int64() if item_kind == "bigint" else pa.int32()
         out = out.unionByName(rows.mapInArrow(searched, schema))
     return out.withColumnRenamed("id", id_column).withColumnRenamed("item", item_column)
 

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm.tables import bounded, load, stored
+from sessionlens.llm.tables import bounded, load, result_schema, stored
 
 WORD = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
@@ -48,6 +48,12 @@ def marked_grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
+def item_grams(marked: Column, size: int) -> Column:
+    """Spark's counterpart of ``marked_grams``; a shorter word has none."""
+    starts = F.sequence(F.lit(1), F.length(marked) - size + 1)
+    return F.when(F.length(marked) >= size, F.transform(starts, lambda at: F.substring(marked, at, F.lit(size)))).otherwise(F.array().cast("array<string>"))
+
+
 def train(
     labelled: DataFrame, max_documents: int = 20_000, max_words: int = 100_000, max_grams: int = 50_000,
     id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
@@ -73,11 +79,9 @@ def train(
         .agg(F.count("*").alias("total"), *[F.count_if(F.col("language") == name).alias(c) for name, c in zip(languages, columns)]),
         "language-words",
     )
-    marked = F.concat(F.lit("_"), F.col("item"), F.lit("_"))
-    grams = words.where(F.length("item") <= LONGEST_CACHED).select("total", *columns, F.explode(F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - size + 1, F.lit(1))), lambda at, size=size: F.substring(marked, at, F.lit(size)))
-        for size in range(1, LONGEST_GRAM + 1)
-    ]))).alias("item")).groupBy("item").agg(F.sum("total").alias("total"), *[F.sum(c).alias(c) for c in columns])
+    parts = F.flatten(F.array(*[item_grams(F.concat(F.lit("_"), F.col("item"), F.lit("_")), size) for size in range(1, LONGEST_GRAM + 1)]))
+    grams = words.where(F.length("item") <= LONGEST_CACHED).select("total", *columns, F.explode(parts).alias("item"))
+    grams = grams.groupBy("item").agg(F.sum("total").alias("total"), *[F.sum(c).alias(c) for c in columns])
 
     def most_frequent(items: DataFrame, count: int) -> tuple[dict[str, int], np.ndarray]:
         rows = items.orderBy(F.desc("total"), "item").limit(count).collect()
@@ -152,8 +156,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(languages, pa.string()), pa.array(scores)], ["id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(identified, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(identified, result_schema(rows, "lang_pred string, score double")).withColumnRenamed("id", id_column)
 
 
 def in_fold(document_id: Column, folds: int, fold: int) -> Column:

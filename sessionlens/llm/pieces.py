@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sessionlens.llm.tables import bounded, load
+from sessionlens.llm.tables import bounded, load, result_schema
 
 MARKER = "▁"
 #: A marker (or the space that becomes one) after another character starts a new word; the model's own marker replaces it.
@@ -97,8 +97,7 @@ def encode_and_decode(docs: DataFrame, model_path: str, id_column: str = "doc_id
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists, pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encoded, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(encoded, result_schema(rows, "ids array<int>, decoded string")).withColumnRenamed("id", id_column)
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from sessionlens.llm.cells import by_cell, cells
-from sessionlens.llm.tables import bounded, load, stored, whole_groups
+from sessionlens.llm.tables import bounded, load, result_schema, stored, whole_groups
 
 LENGTH = 400
 GRAM = 32
@@ -210,8 +210,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(cuts, kind), pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
     joined = rows.join(spans, "key", "left").select("id", "data", "spans")
-    kind = rows.schema["id"].dataType.simpleString()
-    out = joined.mapInArrow(removed, f"id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    out = joined.mapInArrow(removed, result_schema(rows, "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"))
     return out.withColumnRenamed("id", id_column)
 
 

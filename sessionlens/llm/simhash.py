@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from sessionlens.llm.cells import by_cell, cells
 from sessionlens.llm.components import connected_components
-from sessionlens.llm.tables import bounded, load, stored, whole_groups
+from sessionlens.llm.tables import bounded, load, result_schema, stored, whole_groups
 
 BITS = 64
 SEED = 42
@@ -58,8 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_column:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.array(found, np.uint64).view(np.int64))], ["id", "fingerprint"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(printed, f"id {kind}, fingerprint long").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(printed, result_schema(rows, "fingerprint long")).withColumnRenamed("id", id_column)
 
 
 def within_radius(planes: np.ndarray, shifted: np.ndarray, at: np.ndarray, lanes: np.ndarray, step: int, radius: int) -> tuple[np.ndarray, np.ndarray]:

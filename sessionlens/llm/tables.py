@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sessionlens.runtime import apply_session_conf, new_work_dir
 
@@ -27,6 +28,11 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def result_schema(rows: DataFrame, results: str) -> StructType:
+    """The ``id`` column of ``rows``, of whatever type, followed by ``results``."""
+    return StructType([rows.schema["id"], *StructType.fromDDL(results)])
+
+
 def bounded(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of ``column``; a longer value gets a batch of its own."""
     for batch in batches:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sessionlens.llm.tables import bounded, load
+from sessionlens.llm.tables import bounded, load, result_schema
 
 #: How byte-level BPE vocabularies of this family cut a text, with white space as Unicode defines it.
 PRE_TOKEN = regex.compile(
@@ -120,8 +120,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column("id"), sizes, tokens], ["id", "n_bytes", "n_tokens"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    out = rows.mapInArrow(counted, f"id {kind}, n_bytes long, n_tokens long")
+    out = rows.mapInArrow(counted, result_schema(rows, "n_bytes long, n_tokens long"))
     return out.withColumnRenamed("id", id_column)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm import languages
-from sessionlens.llm.tables import bounded, load
+from sessionlens.llm.tables import bounded, load, result_schema
 
 BUCKETS = 1 << 18
 WIDTHS = (1, 2, 3)
@@ -197,7 +197,7 @@ def toxicity(docs: DataFrame, network: Network | float, language: languages.Lang
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score.astype(float))], ["id", "score"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(scored, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(scored, result_schema(rows, "score double")).withColumnRenamed("id", id_column)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
