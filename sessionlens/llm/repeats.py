@@ -169,7 +169,8 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """``(key, spans)`` of the texts ``(key, data)`` that hold a string of ``length`` bytes found elsewhere."""
     contexts = stored(find_contexts(rows, length), "contexts")
     shared = contexts.groupBy("anchor").agg(F.count("*").alias("times"), F.min("context").alias("low"), F.max("context").alias("high"))
-    shared = shared.where("times > 1").select("anchor", (F.col("low") == F.col("high")).alias("uniform"))
+    # Written first, so that the join can split an anchor that many contexts share.
+    shared = stored(shared.where("times > 1").select("anchor", (F.col("low") == F.col("high")).alias("uniform")), "shared-anchors")
     met = stored(contexts.join(shared, "anchor"), "shared-contexts")
     whole = met.where("uniform").select("key", "start", (F.col("start") + F.col("size")).alias("end"))
     mixed = met.where("not uniform")
