@@ -1,12 +1,10 @@
 """Decoding raw event payloads written either as JSON or as Python dict literals.
 
-Both dialects are decoded by Spark's JSON reader (``from_json``) with single
-quotes and backslash escapes allowed. Python literals differ from JSON only
-in the bare words ``None``, ``True`` and ``False`` and in ``\\xNN`` escapes,
-so a quote-aware rewrite turns them into JSON first: the payload is split
-into quoted strings and the text between them, and only the text outside
-strings is rewritten. Text such as ``'the word None'`` is never touched.
-Everything runs as built-in expressions inside the JVM.
+A payload that reads as a JSON object is one. Any other is taken for a Python
+literal and rewritten as JSON: it is split into quoted strings and the text
+between them; ``None``, ``True``, ``False`` and tuples are rewritten only between
+strings, and escapes that JSON lacks only inside them. Text such as ``'the word
+None'`` is never touched. Everything runs as built-in expressions inside the JVM.
 """
 
 from __future__ import annotations
@@ -16,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A single-quoted string, a double-quoted string, or a run of other characters.
-# Written in the "unrolled loop" form so that long strings do not recurse.
-_TOKEN = r"""'[^'\\]*(?:\\.[^'\\]*)*'|"[^"\\]*(?:\\.[^"\\]*)*"|[^'"]+"""
-# A \xNN escape preceded by an even number of backslashes.
-_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
+# Quantifiers are possessive, so that long strings need no stack.
+_TOKEN = r"""(?s)'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++"""
+# Whole pairs of backslashes before the one that starts an escape.
+_PAIRS = r"(?<!\\)((?:\\\\)*+)"
 
 STRING_KEYS = ("type", "subtype", "name", "fqid", "room_fqid", "text_fqid", "text", "cur_cmd_fqid")
 NUMBER_KEYS = ("event_custom", "level", "page", "start_time", "end_time", "fullscreen", "hq", "music")
@@ -28,26 +26,47 @@ PAIR_KEYS = ("room_coor", "screen_coor")
 PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for k in STRING_KEYS + NUMBER_KEYS]
     + [T.StructField(k, T.ArrayType(T.StringType())) for k in PAIR_KEYS]
-    + [T.StructField("_corrupt", T.StringType())]
 )
 
-JSON_OPTIONS = {
-    "allowSingleQuotes": "true",
-    "allowBackslashEscapingAnyCharacter": "true",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "mode": "PERMISSIVE",
-}
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+REWRITTEN_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+
+
+def _hex4(number: Column) -> Column:
+    return F.lpad(F.hex(number), 4, "0")
+
+
+def _long_escapes(text: Column) -> Column:
+    """``\\Unnnnnnnn`` escapes as the one or two four-digit ones that JSON has."""
+
+    def replaced(done: Column, digits: Column) -> Column:
+        point = F.conv(digits, 16, 10).cast("long")
+        above = point - 0x10000
+        pair = F.concat(F.lit(r"\\u"), _hex4(F.shiftright(above, 10) + 0xD800), F.lit(r"\\u"), _hex4(above.bitwiseAND(0x3FF) + 0xDC00))
+        short = F.when(point < 0x10000, F.concat(F.lit(r"\\u"), _hex4(point))).otherwise(pair)
+        return F.regexp_replace(done, F.concat(F.lit(_PAIRS + r"\\U"), digits), F.concat(F.lit("$1"), short))
+
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\\U([0-9a-fA-F]{8})"), F.lit(1)))
+    return F.aggregate(found, text, replaced)
+
+
+def _python_string(token: Column) -> Column:
+    """A Python string with its own escapes written as JSON's; unknown ones keep their backslash."""
+    bell = F.regexp_replace(F.regexp_replace(token, _PAIRS + r"\\a", r"$1\\u0007"), _PAIRS + r"\\v", r"$1\\u000b")
+    known = F.regexp_replace(bell, _PAIRS + r"\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    long = F.when(known.contains("\\U"), _long_escapes(known)).otherwise(known)
+    return F.regexp_replace(long, _PAIRS + r"\\([^\\'\"bfnrtu\n])", r"$1\\\\$2")
 
 
 def _rewrite_token(t: Column) -> Column:
     # Text outside strings holds only punctuation, numbers and the three bare
-    # words, so plain replacement is exact there; inside strings only \xNN
-    # escapes need rewriting.
+    # words, so plain replacement is exact there.
     quoted = t.startswith("'") | t.startswith('"')
-    inside = F.when(t.contains("\\x"), F.regexp_replace(t, _HEX_ESCAPE, r"$1\\u00$2")).otherwise(t)
+    inside = F.when(t.contains("\\"), _python_string(t)).otherwise(t)
     outside = F.replace(F.replace(F.replace(t, F.lit("None"), F.lit("null")), F.lit("True"), F.lit("true")),
                         F.lit("False"), F.lit("false"))
-    return F.when(quoted, inside).otherwise(outside)
+    tuples = F.regexp_replace(F.replace(outside, F.lit("("), F.lit("[")), r",?\s*\)", "]")
+    return F.when(quoted, inside).when(t.contains("(") | t.contains(")"), tuples).otherwise(outside)
 
 
 def python_literal_as_json(payload: Column) -> Column:
@@ -61,22 +80,22 @@ def python_literal_as_json(payload: Column) -> Column:
     return F.when(covered, F.array_join(F.transform(tokens, _rewrite_token), ""))
 
 
-def payload_as_json(payload: Column) -> Column:
-    """JSON text for either dialect: JSON objects pass through, others are rewritten."""
-    is_json_object = payload.rlike(r'^\s*\{\s*("|\})')
-    return F.when(is_json_object, payload).otherwise(python_literal_as_json(payload))
-
+def _only_object(json: Column, options: dict[str, str]) -> Column:
+    """The single object that ``json`` holds; null for anything more, less or else.
 
-def decode_payload(payload: Column) -> Column:
-    """Struct of the payload keys (all text, pairs as text arrays) with a ``_corrupt`` marker."""
-    return F.from_json(payload_as_json(payload), PAYLOAD_SCHEMA, JSON_OPTIONS)
+    The reader ignores what follows a complete value, so the text is read as the
+    content of an array, which has to end where the text does.
+    """
+    listed = F.from_json(F.concat(F.lit("["), json, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), options)
+    return F.when(F.size(listed) == 1, F.get(listed, 0))
 
 
-def is_decodable(payload: Column, decoded: Column) -> Column:
-    """A payload decodes when it is a complete object that the reader accepted."""
-    complete_object = F.rtrim(payload).endswith("}") & F.ltrim(payload).startswith("{")
-    return F.coalesce(payload.isNotNull() & decoded.isNotNull() & decoded.getField("_corrupt").isNull()
-                      & complete_object, F.lit(False))
+def decode_payload(payload: Column) -> Column:
+    """Struct of the payload keys (all text, pairs as text arrays); null if it is no complete object."""
+    starts_as_json = payload.rlike(r'^\s*\{\s*("|\})')
+    strict = F.when(starts_as_json, _only_object(payload, STRICT_JSON))
+    literal = F.when(payload.rlike(r"^\s*\{"), _only_object(python_literal_as_json(payload), REWRITTEN_JSON))
+    return F.coalesce(strict, literal)
 
 
 def _flag(v: Column) -> Column:

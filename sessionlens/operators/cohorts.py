@@ -41,8 +41,8 @@ def merge_cohorts(primary_events: DataFrame, primary_labels: DataFrame,
     ``*_labels`` are long (session_id, target, label). Extra sessions are the
     sessions with labels whose id is not in the primary events; with
     ``full_only`` only those with all ``n_targets`` labels non-null. Extra
-    events are kept only for extra sessions. Returns (events, labels), each
-    with a ``cohort`` column.
+    events are kept only for extra sessions, and primary labels only for sessions
+    with primary events. Returns (events, labels), each with a ``cohort`` column.
     """
     primary_ids = primary_events.select("session_id").distinct()
     extra_ids = extra_labels.filter(F.col("session_id").isNotNull()).join(primary_ids, "session_id", "left_anti")
@@ -56,7 +56,8 @@ def merge_cohorts(primary_events: DataFrame, primary_labels: DataFrame,
     lab_extra = extra_labels.join(extra_ids, "session_id", "left_semi")
     events = (primary_events.withColumn("cohort", F.lit(PRIMARY))
               .unionByName(ev_extra.withColumn("cohort", F.lit(EXTRA))))
-    labels = (primary_labels.withColumn("cohort", F.lit(PRIMARY))
+    lab_primary = primary_labels.join(primary_ids, "session_id", "left_semi")
+    labels = (lab_primary.withColumn("cohort", F.lit(PRIMARY))
               .unionByName(lab_extra.withColumn("cohort", F.lit(EXTRA))))
     return events, labels
 

@@ -136,23 +136,15 @@ def stage_distinct_counts(prepared: DataFrame, columns=config.CATEGORY_COLUMNS)
     return _unpivot(wide, KEYS, [(c, [c]) for c in columns], "column_name", ["n_distinct"])
 
 
-def approx_distinct_counts(prepared: DataFrame, columns=config.CATEGORY_COLUMNS, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ distinct counts (relative standard deviation ``rsd``) per session and stage.
+def approx_distinct_counts(prepared: DataFrame, columns=config.CATEGORY_COLUMNS, log2_slots: int = 14) -> DataFrame:
+    """Distinct counts per session and stage from mergeable HyperLogLog sketches.
 
-    For fewer than ten distinct values the sketch is exact in practice; the
-    result is additionally bounded above by the exact count of up to ten values
-    kept alongside, so small counts are always exact.
+    A sketch of 2^14 slots has a standard error below 1 %, and is exact while it
+    holds few values.
     """
-    aggs = []
-    for c in columns:
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"{c}__approx"))
-        aggs.append(F.slice(F.collect_set(c), 1, 10).alias(f"{c}__small"))
-    wide = prepared.groupBy(*KEYS).agg(*aggs)
-    fixed = wide.select(*KEYS, *[
-        F.when(F.size(F.col(f"{c}__small")) < 10, F.size(F.col(f"{c}__small")))
-        .otherwise(F.greatest(F.col(f"{c}__approx"), F.lit(10))).cast("long").alias(c)
-        for c in columns])
-    return _unpivot(fixed, KEYS, [(c, [c]) for c in columns], "column_name", ["n_distinct"])
+    wide = prepared.groupBy(*KEYS).agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, log2_slots)).alias(c) for c in columns])
+    wide = wide.select(*KEYS, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in columns])
+    return _unpivot(wide, KEYS, [(c, [c]) for c in columns], "column_name", ["n_distinct"])
 
 
 def stage_numeric_summary(prepared: DataFrame, columns=config.NUMERIC_COLUMNS) -> DataFrame:
@@ -388,22 +380,30 @@ def milestone_gap_totals(events: DataFrame, pairs: DataFrame) -> DataFrame:
         F.when(F.count_if(F.col("index_gap").isNull()) == 0, F.sum("index_gap")).alias("index_gap_total"))
 
 
-def _value_count_ranks(prepared: DataFrame, event_names, only_groups: DataFrame | None = None) -> DataFrame:
+#: Dwell values within one range are ranked in one task; a range holds at most this many distinct ones.
+RANGE_MILLISECONDS = 1 << 16
+
+
+def _value_count_ranks(prepared: DataFrame, event_names) -> DataFrame:
     """Dwell counted per distinct value, with running counts over the sorted values.
 
     The counting is a partial (map-side) aggregation, so a long session is
-    reduced to its distinct dwell values before anything is sorted. With
-    ``only_groups`` (keys and event_name) the ranking is limited to those groups.
+    reduced to its distinct dwell values before anything is sorted. Those are
+    ranked within ranges of values, which then get the counts of the ranges below,
+    so that no task sorts all values of a long session.
     """
+    group = [*KEYS, "event_name"]
+    value = F.col("elapsed_time_diff")
     ev = prepared.filter(F.col("event_name").isin(list(event_names)))
-    counts = ev.groupBy(*KEYS, "event_name", "elapsed_time_diff").agg(F.count(F.lit(1)).alias("c"))
-    if only_groups is not None:
-        counts = counts.join(only_groups, [*KEYS, "event_name"], "left_semi")
-    w_all = Window.partitionBy(*KEYS, "event_name")
-    w_run = w_all.orderBy("elapsed_time_diff").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (counts.withColumn("hi", F.sum("c").over(w_run))
-            .withColumn("n", F.sum("c").over(w_all))
-            .withColumn("lo", F.col("hi") - F.col("c")))
+    counts = ev.groupBy(*group, value).agg(F.count(F.lit(1)).alias("c"))
+    counts = counts.withColumn("range", F.coalesce(int_div(value, RANGE_MILLISECONDS), F.lit(-(1 << 62))))
+    ranges = counts.groupBy(*group, "range").agg(F.sum("c").alias("range_c"))
+    below = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*group, "range", F.coalesce(F.sum("range_c").over(below), F.lit(0)).alias("below"),
+                           F.sum("range_c").over(Window.partitionBy(*group)).alias("n"))
+    run = Window.partitionBy(*group, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.join(ranges, [*group, "range"]).withColumn("hi", F.col("below") + F.sum("c").over(run))
+    return ranked.withColumn("lo", F.col("hi") - F.col("c")).drop("range", "below")
 
 
 def _quantile_grid(prepared: DataFrame, event_names, probs) -> DataFrame:
@@ -437,27 +437,10 @@ def nearest_rank_quantiles(prepared: DataFrame, event_names=config.EVENT_NAMES,
     return _quantile_grid(prepared, event_names, probs).join(hits, [*KEYS, "event_name", "p"], "left")
 
 
-def approx_rank_quantiles(prepared: DataFrame, event_names=config.EVENT_NAMES,
-                          probs=config.DWELL_QUANTILES, accuracy: int = 1000,
-                          exact_limit: int = 1000) -> DataFrame:
+def approx_rank_quantiles(prepared: DataFrame, event_names=config.EVENT_NAMES, probs=config.DWELL_QUANTILES) -> DataFrame:
     """Dwell quantiles per event name with a rank error below 1 % of the group size.
 
-    Groups of up to ``exact_limit`` values are answered exactly (only those
-    groups are ranked). Larger groups use Spark's mergeable quantile sketch
-    (``percentile_approx``, rank error at most n/accuracy plus one rank from
-    the rank convention), which merges partial sketches map-side, so a very
-    long session is summarised across many tasks and never sorted.
+    Ranking counts of distinct values in bounded ranges costs about as much as a
+    sketch and has no error at any size, so these are the exact quantiles.
     """
-    ev = prepared.filter(F.col("event_name").isin(list(event_names)))
-    d = F.col("elapsed_time_diff")
-    sketch = ev.groupBy(*KEYS, "event_name").agg(
-        F.count(d).alias("n"), F.percentile_approx(d, list(probs), accuracy).alias("approx"))
-    big = sketch.filter(F.col("n") > exact_limit).select(
-        *KEYS, "event_name", F.posexplode("approx").alias("i", "value"))
-    big = big.withColumn("p", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1)).select(
-        *KEYS, "event_name", "p", F.col("value").cast("bigint").alias("value"))
-    small_groups = sketch.filter(F.col("n") <= exact_limit).select(*KEYS, "event_name")
-    small = _exact_hits(_value_count_ranks(prepared, event_names, small_groups), probs).drop("n")
-    return _quantile_grid(prepared, event_names, probs).join(
-        small.unionByName(big), [*KEYS, "event_name", "p"], "left")
-
+    return nearest_rank_quantiles(prepared, event_names, probs)

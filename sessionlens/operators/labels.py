@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionlens import config
 
-KEY_PATTERN = r"^([0-9]+)_q([0-9]+)$"
+KEY_PATTERN = r"^([0-9]+)_q([0-9]+)\z"
 
 
 def parse_label_keys(labels: DataFrame, key_col: str = "session_id", value_col: str = "correct") -> DataFrame:

@@ -71,7 +71,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     d = pl.decode_payload(F.col("payload"))
     one = F.array(F.struct(d.alias("_d")))
     decoded = lines.select("*", F.inline(one))
-    return decoded.withColumn("ok", pl.is_decodable(F.col("payload"), F.col("_d")))
+    return decoded.withColumn("ok", F.col("_d").isNotNull())
 
 
 def decoded_events(checked: DataFrame, keep=("batch_id", "client_time_text")) -> DataFrame:

@@ -14,6 +14,7 @@ import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from importlib import resources
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +31,6 @@ from sessionlens.runtime import apply_session_conf, new_work_dir, work_root
 from sessionlens.sources.tables import read_events, read_labels, read_rules
 
 KEYS = ("session_id", "level_group")
-# Version of the run folder's layout; part of the key of resumable runs.
-RUN_LAYOUT = 2
 
 
 # ---------------------------------------------------------------------------
@@ -220,7 +219,9 @@ def target_rows(table: DataFrame, q: int, kept: dict[str, list[str]], scores: Da
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table whose writing has finished; null if it hasn't, or never began."""
     try:
+        spark.read.text(f"{path}/_SUCCESS")
         return spark.read.parquet(path)
     except AnalysisException:
         return None
@@ -243,8 +244,7 @@ def chained_cv(spark: SparkSession, table: DataFrame, kept: dict[str, list[str]]
             rows = target_rows(table, q, kept, oof_so_far, gaps)
             rows = rows.persist()
             present = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
-            models = tr.fit_folds(tr.classifier(settings), rows, present, f"{run_dir}/models/target={q}",
-                                  settings.parallel_folds)
+            models = tr.fit_folds(tr.classifier(settings), rows, present, f"{run_dir}/models/target={q}", settings)
             scored = tr.out_of_fold_scores(models, rows).withColumn("target", F.lit(q))
             scored.select("session_id", "target", "fold", "label", "score").write.mode("overwrite").parquet(path)
             rows.unpersist()
@@ -267,11 +267,28 @@ def _table_once(spark, events, labels, cohorts, data_dir, run_dir, families):
     return table, kept
 
 
-def default_run_dir(spark: SparkSession, data_dir: str, settings: tr.TreeSettings, with_extra: bool) -> str:
-    """Run folder keyed by the inputs and settings, so a rerun resumes the same run."""
-    key = hashlib.sha1(json.dumps([RUN_LAYOUT, data_dir, asdict(settings), with_extra],
-                                  sort_keys=True).encode()).hexdigest()
-    return f"{work_root(spark)}/training_run/{key[:16]}"
+def _content_mark(df: DataFrame) -> list[int]:
+    """Row count and an order-free checksum of all values."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).bitwiseAND(0xFFFFFFFF)).alias("sum")).first()
+    return [row.n, row["sum"] or 0]
+
+
+def _code_mark() -> str:
+    """Checksum of the package's source, so that changed code never continues an older run."""
+    root = resources.files("sessionlens")
+    files = sorted(p for folder in ("", "operators", "functions", "plans") for p in (root / folder).iterdir() if p.name.endswith(".py"))
+    return hashlib.sha1(b"".join(p.read_bytes() for p in files)).hexdigest()
+
+
+def default_run_dir(spark: SparkSession, data_dir: str, events: DataFrame, labels: DataFrame, *options) -> str:
+    """Run folder named by everything that the results depend on.
+
+    The same data, settings and code find the steps that an earlier or stopped run
+    has finished; a change in any of them starts a new run.
+    """
+    rules = [_content_mark(read_rules(spark, data_dir, name)) for name in ("stage_vocab", "milestone_pairs", "click_boxes")]
+    marks = [_code_mark(), _content_mark(events), _content_mark(labels), rules, *options]
+    return f"{work_root(spark)}/training_run/{hashlib.sha1(json.dumps(marks, sort_keys=True).encode()).hexdigest()[:16]}"
 
 
 def run_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -279,20 +296,20 @@ def run_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                  with_extra: bool = False, targets=config.TARGETS):
     """Features, pruning, folds and the chained run; returns (oof, table, kept, run_dir, cohorts).
 
-    Without ``run_dir`` the run folder is derived from the inputs and
-    settings: finished steps (feature table, per-target scores) found there
-    are reused, which is how a stopped run resumes.
+    Finished steps (feature table, per-target scores) found in the run folder
+    are reused, which is how a stopped run resumes; see :func:`default_run_dir`.
+    Extra sessions take part in training only if all their labels are known.
     """
-    settings = settings or tr.TreeSettings()
-    run_dir = run_dir or default_run_dir(spark, data_dir, settings, with_extra)
+    settings = settings or tr.CHAIN_SETTINGS
     if with_extra:
         from sessionlens.plans.raw_ingest import merged_training_data
-        events, labels = merged_training_data(spark, data_dir)
+        events, labels = merged_training_data(spark, data_dir, full_only=True)
         cohorts = events.select("session_id", "cohort").distinct()
         events = events.drop("cohort")
         labels = labels.drop("cohort")
     else:
         events, labels, cohorts = _primary_inputs(spark, data_dir)
+    run_dir = run_dir or default_run_dir(spark, data_dir, events, labels, asdict(settings), with_extra, list(families or ()), list(targets))
     table, kept = _table_once(spark, events, labels, cohorts, data_dir, run_dir, families)
     gaps = ev.stage_transition_gaps(events)
     oof = chained_cv(spark, table, kept, gaps, run_dir, settings, targets)
@@ -312,7 +329,7 @@ def chained_cv_training(spark: SparkSession, data_dir: str, run_dir: str | None
 def full_training_run(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                       settings: tr.TreeSettings | None = None, with_extra: bool = False) -> DataFrame:
     """Whole training job; one row with the chosen threshold, its macro F1 and the primary cell count."""
-    settings = settings or tr.TreeSettings()
+    settings = settings or tr.CHAIN_SETTINGS
     oof, table, kept, run_dir, cohorts = run_training(spark, data_dir, run_dir, settings, with_extra=with_extra)
     primary_ids = cohorts.filter(F.col("cohort") == co.PRIMARY)
     cells = evl.primary_cells(oof, primary_ids).persist()
@@ -338,11 +355,7 @@ def model_diagnostics(spark: SparkSession, data_dir: str, run_dir: str | None =
         stage = config.stage_of_target(q)
         names = list(kept.get(stage, [])) + chained_names(q, stage)
         for f in range(config.N_FOLDS):
-            path = f"{run_dir}/models/target={q}/fold={f}"
-            try:
-                model = tr.load_classifier(path)
-            except Exception:
-                continue
+            model = tr.load_classifier(f"{run_dir}/models/target={q}/fold={f}")
             n = tr.n_trees(model)
             rows += [(q, f, name, imp, n) for name, imp in tr.importances(model, names)]
     return spark.createDataFrame(rows, "target int, fold int, feature string, importance double, n_trees int")
@@ -404,11 +417,11 @@ def cross_validated_target_scores(spark: SparkSession, data_dir: str, target: in
                                   run_dir: str | None = None, settings: tr.TreeSettings | None = None) -> DataFrame:
     """Out-of-fold scores of one target from a k-fold boosted-tree classifier."""
     run_dir = run_dir or new_work_dir(spark, "cv_target")
-    settings = settings or tr.TreeSettings()
+    settings = settings or tr.CHAIN_SETTINGS
     rows, _ = _summary_setup(spark, data_dir, target, run_dir)
     labelled = rows.filter(F.col("label").isNotNull()).persist()
     folds = sorted(r["fold"] for r in labelled.select("fold").distinct().collect())
-    models = tr.fit_folds(tr.classifier(settings), labelled, folds, f"{run_dir}/models", settings.parallel_folds)
+    models = tr.fit_folds(tr.classifier(settings), labelled, folds, f"{run_dir}/models", settings)
     oof = tr.out_of_fold_scores(models, labelled)
     oof.write.mode("overwrite").parquet(f"{run_dir}/oof")
     labelled.unpersist()
@@ -421,9 +434,9 @@ def _holdout_fit(spark, data_dir, target, run_dir, settings, est_kind):
     run_dir = run_dir or new_work_dir(spark, f"fit_{est_kind}")
     settings = settings or tr.TreeSettings()
     rows, _ = _summary_setup(spark, data_dir, target, run_dir)
-    labelled = rows.filter(F.col("label").isNotNull()).withColumn("is_valid", F.col("fold") == 0)
+    labelled = tr.packed(rows.filter(F.col("label").isNotNull()))
     est = tr.classifier(settings) if est_kind == "classifier" else tr.regressor(settings)
-    model = est.fit(labelled)
+    model = tr.fit_with_patience(est, labelled.filter("fold != 0"), labelled.filter("fold = 0"), settings)
     model.write().overwrite().save(f"{run_dir}/model")
     spark.createDataFrame([(target, tr.n_trees(model))], "target int, n_trees int").write.mode(
         "overwrite").json(f"{run_dir}/trees")

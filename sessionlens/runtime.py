@@ -45,17 +45,17 @@ def apply_session_conf(spark: SparkSession) -> None:
     for key, value in SESSION_CONF.items():
         if key.startswith("spark.ui."):
             continue
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            pass
+        spark.conf.set(key, value)
+
+
+_local_dirs: dict[str, str] = {}
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and persisted tables.
 
     Reads ``spark.checkpoint.dir``. When it is unset and the session is local,
-    a private temporary folder is created and registered; a cluster session
+    each application gets one private temporary folder; a cluster session
     without the setting is an error, since a machine-local folder would not be
     visible to executors.
     """
@@ -69,10 +69,10 @@ def work_root(spark: SparkSession) -> str:
         return conf_dir.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-    local_dir = tempfile.mkdtemp(prefix="sessionlens-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
-    sc.setCheckpointDir(os.path.join(local_dir, "rdd"))
-    return local_dir
+    if sc.applicationId not in _local_dirs:
+        _local_dirs[sc.applicationId] = tempfile.mkdtemp(prefix="sessionlens-")
+        sc.setCheckpointDir(os.path.join(_local_dirs[sc.applicationId], "rdd"))
+    return _local_dirs[sc.applicationId]
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

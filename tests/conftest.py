@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -13,9 +12,6 @@ def spark():
     from sessionlens.runtime import local_session
 
     session = local_session(cores=8, shuffle_partitions=8, app="sessionlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        work = tempfile.mkdtemp(prefix="sessionlens-tests-")
-        session.conf.set("spark.checkpoint.dir", work)
     yield session
 
 

@@ -122,7 +122,7 @@ def test_payload_dialects(spark):
             ('{"text": "the word None", "fullscreen": true}',), ("{bad",), ('{"text": "x", "fqid": "y"',)]
     df = spark.createDataFrame(rows, "payload string")
     dec = df.withColumn("_d", pl.decode_payload(F.col("payload"))).withColumn(
-        "ok", pl.is_decodable(F.col("payload"), F.col("_d")))
+        "ok", F.col("_d").isNotNull())
     got = [(r["ok"], r["_d"]["text"] if r["ok"] else None) for r in dec.collect()]
     assert got == [(True, 'I said "no", didn\'t I?'), (True, None), (True, "None"), (True, "the word None"),
                    (False, None), (False, None)]

@@ -3,6 +3,7 @@
 import csv
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.sources import files as fl
@@ -43,3 +44,24 @@ def test_event_and_label_csv_round_trip(spark, sf001, tmp_path):
     fl.write_csv(labels, str(tmp_path / "labels"))
     parsed = fl.scan_labels_csv(spark, str(tmp_path / "labels"))
     assert parsed.exceptAll(read_labels(spark, sf001)).count() == 0
+
+
+def test_columns_are_found_by_name_in_any_number_and_order(spark, tmp_path):
+    # Made-up log lines: ten columns, the payload last, with a tab, quotes and a line break in it.
+    text = 'a\tb "c"\n d'
+    header = ["user_id", "x1", "x2", "x3", "x4", "x5", "app_version", "session_id", "timestamp", "event_data"]
+    rows = [[1, "", "", "", "", "", 5, 70 + i, f"2024-01-01 00:00:0{i}.000", json.dumps({"text": text, "level": i})] for i in range(5)]
+    _write_tsv(tmp_path / "raw" / "B" / "a.tsv", header, rows)
+    _write_tsv(tmp_path / "raw" / "B" / "b.tsv", ["event_data", "session_id"], [[text, 9]])
+    df = fl.scan_raw_logs(spark, f"{tmp_path}/raw/*/*.tsv", str(tmp_path / "work")).orderBy("file_path", "seq").toPandas()
+    assert list(df.session_id) == [70, 71, 72, 73, 74, 9]
+    assert list(df.seq) == [1, 2, 3, 4, 5, 1]
+    assert [json.loads(p)["text"] for p in df.event_data[:5]] == [text] * 5
+    assert df.event_data[5] == text and df.app_version[0] == 5
+
+
+def test_a_file_without_session_column_stops_the_import(spark, tmp_path):
+    _write_tsv(tmp_path / "raw" / "B" / "a.tsv", ["session_id", "event_data"], [[1, "{}"]])
+    _write_tsv(tmp_path / "raw" / "B" / "b.tsv", ["event_data", "timestamp"], [["{}", ""]])
+    with pytest.raises(ValueError, match="b.tsv"):
+        fl.scan_raw_logs(spark, f"{tmp_path}/raw/*/*.tsv", str(tmp_path / "work"))

@@ -76,13 +76,13 @@ def test_steps_do_not_depend_on_bucket_size(spark, odd):
     assert int(small.stage_first.sum()) == events.select("session_id", "level_group").distinct().count()
 
 
-def test_large_groups_use_the_sketch_within_rank_error(spark, sf001):
+def test_approximate_quantiles_stay_within_rank_error(spark, sf001):
     from sessionlens.operators import events as ev
     from sessionlens.operators import features as fe
 
     prepared = ev.prepare_events(read_events(spark, sf001))
     exact = fe.nearest_rank_quantiles(prepared).toPandas()
-    approx = fe.approx_rank_quantiles(prepared, exact_limit=5).toPandas()
+    approx = fe.approx_rank_quantiles(prepared).toPandas()
     keys = ["session_id", "level_group", "event_name", "p"]
     merged = exact.merge(approx, on=keys, suffixes=("_e", "_a"))
     assert len(merged) == len(exact)
