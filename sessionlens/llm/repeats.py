@@ -157,6 +157,9 @@ def compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell", CONTEXTS_AT_ONCE):
+            # A context can be in several cells; here it must not meet itself.
+            names = np.stack([table.column("anchor").to_numpy(), table.column("context").to_numpy()], axis=1)
+            table = table.take(np.unique(names, axis=0, return_index=True)[1])
             begin, repeated = repeated_columns(table.column("bytes").to_pylist(), table.column("offset").to_numpy(), length)
             row, start, end = runs(repeated.T)
             found = [table.column("anchor").to_numpy()[row], table.column("context").to_numpy()[row], start - begin[row], end - 1 + length - begin[row]]

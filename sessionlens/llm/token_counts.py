@@ -31,7 +31,8 @@ PRE_TOKEN = regex.compile(
 #: The same for Spark's regular expressions. It only ranks pre-tokens by frequency, so exotic white space may differ.
 PRE_TOKEN_SQL = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-FREQUENT = 20_000
+FREQUENT = 10_000
+TASKS_MERGED = 64
 CACHED = 200_000
 LONGEST_CACHED = 64
 
@@ -95,8 +96,11 @@ def frequent_pre_tokens(docs: DataFrame, text_column: str = "text", count: int =
     pieces = docs.select(
         F.explode(F.regexp_extract_all(F.col(text_column), F.lit(PRE_TOKEN_SQL), F.lit(0))).alias("piece")
     ).where(F.length("piece") <= LONGEST_CACHED)
-    top = pieces.agg(F.expr(f"approx_top_k(piece, {count}, {10 * count})").alias("top")).first().top
-    return [row.item for row in top or []]
+    # Sketches are merged in two steps, so that no task reads those of all others.
+    nearby = pieces.groupBy(F.floor(F.spark_partition_id() / TASKS_MERGED)).agg(F.expr(f"approx_top_k_accumulate(piece, {2 * count})").alias("sketch"))
+    merged = nearby.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {2 * count})").alias("sketch"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {count})").alias("top")).first()
+    return [row.item for row in top.top] if top else []
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
