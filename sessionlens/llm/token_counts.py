@@ -98,7 +98,7 @@ def frequent_pre_tokens(docs: DataFrame, text_column: str = "text", count: int =
     ).where(F.length("piece") <= LONGEST_CACHED)
     # Sketches are merged in two steps, so that no task reads those of all others.
     nearby = pieces.groupBy(F.floor(F.spark_partition_id() / TASKS_MERGED)).agg(F.expr(f"approx_top_k_accumulate(piece, {2 * count})").alias("sketch"))
-    merged = nearby.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {2 * count})").alias("sketch"))
+    merged = nearby.groupBy(F.lit("all").alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {2 * count})").alias("sketch"))
     top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {count})").alias("top")).first()
     return [row.item for row in top.top] if top else []
 
