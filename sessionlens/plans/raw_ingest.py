@@ -135,12 +135,15 @@ def write_batches(spark: SparkSession, data_dir: str, out_dir: str, done: Iterab
     a restarted run writes exactly what an uninterrupted one would have. Only
     partitions of pending batches are written (dynamic partition overwrite),
     so finished batches are never touched; the batch record is appended only
-    after the data of those batches is committed.
+    after the data of those batches is committed. All batches are compacted at the
+    end; without a pending batch nothing is read further or written.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     done = sorted(set(done))
-    events, outcomes, quarantined, decoded = converted(spark, data_dir, persist_dir=f"{out_dir}/_work")
     pending = pending_batches(rw.harmonize_layouts(_raw(spark, data_dir)), done)
+    if pending.isEmpty():
+        return pending
+    events, outcomes, quarantined, decoded = converted(spark, data_dir, persist_dir=f"{out_dir}/_work")
     pend_ids = pending.select("batch_id")
     labels = _label_batches(outcomes, decoded)
     file_batches = rw.large_files(rw.harmonize_layouts(_raw(spark, data_dir))).select("file_path", "batch_id")
@@ -149,6 +152,7 @@ def write_batches(spark: SparkSession, data_dir: str, out_dir: str, done: Iterab
         (df.join(pend_ids, "batch_id", "left_semi")
          .write.mode("overwrite").partitionBy("batch_id").parquet(f"{out_dir}/{name}"))
     pending.select("batch_id").write.mode("append").parquet(f"{out_dir}/{DONE_OUTPUT}")
+    compact(spark, out_dir)
     return pending
 
 
@@ -173,8 +177,7 @@ def raw_log_conversion(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Whole raw-log job: decode, label, clean, write per batch, compact; returns the clean events."""
     out_dir = out_dir or new_work_dir(spark, "raw_log_conversion")
     write_batches(spark, data_dir, out_dir, done_batches(spark, out_dir))
-    events, _ = compact(spark, out_dir)
-    return events.select(*EVENT_COLUMNS)
+    return spark.read.parquet(f"{out_dir}/{COMPACT_OUTPUT}/{EVENT_OUTPUT}").select(*EVENT_COLUMNS)
 
 
 def raw_log_restart(spark: SparkSession, data_dir: str, done: Iterable[str] | None = None,
@@ -185,8 +188,7 @@ def raw_log_restart(spark: SparkSession, data_dir: str, done: Iterable[str] | No
     """
     out_dir = out_dir or new_work_dir(spark, "raw_log_restart")
     done = done_batches(spark, out_dir) if done is None else set(done)
-    write_batches(spark, data_dir, out_dir, done)
-    return pending_batches(rw.harmonize_layouts(_raw(spark, data_dir)), done)
+    return write_batches(spark, data_dir, out_dir, done)
 
 
 def merged_training_data(spark: SparkSession, data_dir: str, full_only: bool = False):
