@@ -136,3 +136,22 @@ def test_pipeline_stages_take_effect(spark, tmp_path, tokenizer_dir):
     found = {row.doc_id: row.decoded for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(found) == {1, 3, 4} and found[1] == texts[1]
     assert shared[5:-5] not in found[3] and texts[3].startswith(found[3][:100])
+
+
+def test_pipeline_stages_keep_clean_odd_rows(spark, tmp_path):
+    # Made-up rows: no id, one id for two texts, a repeated row, a replacement character of the text's own, clashing columns.
+    random.seed(4)
+    words = lambda n: " ".join("".join(random.choice("abcdefgh") for _ in range(random.randint(2, 7))) for _ in range(n))
+    leak, shared = words(30), "é" * 300
+    texts = [(None, words(50)), (None, words(60)), (7, words(70)), (7, words(80)), (8, f"\ufffd{words(9)}x{shared}"), (9, f"{words(9)}{shared}"), (None, f"{words(20)} {leak}")]
+    columns = "doc_id long, text string, lang string, key int, row string, id string, about string"
+    docs = spark.createDataFrame([(*pair, "en", 1, "r", None, "a") for pair in [*texts, texts[2]]], columns)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pairs = lambda frame: sorted(((row.doc_id, row.text) for row in frame.collect()), key=str)
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    assert pairs(corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))) == sorted(texts, key=str)
+    assert pairs(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == sorted([*texts[:-1], texts[2]], key=str)
+    cut = dict(pairs(corpus_pipeline.remove_repeated_passages(spark, docs, str(tmp_path))))
+    assert cut[8] == texts[4][1].removesuffix(shared) and cut[9] == texts[5][1].removesuffix(shared)
