@@ -161,10 +161,14 @@ def constant_profile(long: DataFrame) -> DataFrame:
 def select_features(long: DataFrame, order: DataFrame, null_limit: float = config.NULL_SHARE_LIMIT) -> DataFrame:
     """Kept features per stage with their zero-based position among the kept ones.
 
-    ``order`` gives ``(feature, rank)``: the intended order of the features.
+    ``order`` gives ``(feature, rank)``: the intended order of the features. A
+    feature is constant if it is always null, or never and its extremes are equal.
     """
-    p = feature_profile(long)
-    kept = p.filter((F.col("null_share") <= null_limit) & (F.col("n_values") != 1))
+    p = long.groupBy("level_group", "feature").agg(
+        F.count(F.lit(1)).alias("n"), F.count("value").alias("present"), F.min("value").alias("low"), F.max("value").alias("high"))
+    null_share = (F.col("n") - F.col("present")).cast("double") / F.col("n")
+    varies = (F.col("present") > 0) & ((F.col("present") < F.col("n")) | (F.col("low") != F.col("high")))
+    kept = p.filter((null_share <= null_limit) & varies)
     ranked = kept.join(F.broadcast(order), "feature")
     w = Window.partitionBy("level_group").orderBy("rank", "feature")
     return ranked.select("level_group", "feature", (F.row_number().over(w) - 1).cast("int").alias("position"))

@@ -18,6 +18,7 @@ from sessionlens.operators import cohorts as co
 from sessionlens.operators import labels as lb
 from sessionlens.operators import raw as rw
 from sessionlens.runtime import apply_session_conf, new_work_dir
+from sessionlens.sources.files import scan_raw_logs
 from sessionlens.sources.tables import read_events, read_labels, read_raw_logs, read_rules
 
 
@@ -89,9 +90,9 @@ def derive_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def converted(spark: SparkSession, data_dir: str, min_lines: int | None = config.MIN_FILE_LINES,
-              persist_dir: str | None = None):
-    """(clean events, outcomes, quarantine, decoded) of the raw logs."""
-    return rw.convert(_raw(spark, data_dir), read_rules(spark, data_dir, "outcome_rules"),
+              persist_dir: str | None = None, lines: DataFrame | None = None):
+    """(clean events, outcomes, quarantine, decoded) of the raw logs, or of other ``lines`` in their shape."""
+    return rw.convert(_raw(spark, data_dir) if lines is None else lines, read_rules(spark, data_dir, "outcome_rules"),
                       read_rules(spark, data_dir, "text_repairs"), min_lines, persist_dir)
 
 
@@ -128,7 +129,8 @@ def pending_batches(lines: DataFrame, done: Iterable[str], min_lines: int = conf
     return big.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").cast("long").alias("n_lines"))
 
 
-def write_batches(spark: SparkSession, data_dir: str, out_dir: str, done: Iterable[str] = ()) -> DataFrame:
+def write_batches(spark: SparkSession, data_dir: str, out_dir: str, done: Iterable[str] = (),
+                  lines: DataFrame | None = None) -> DataFrame:
     """Write events, labels and quarantine of the batches not in ``done``, then record them.
 
     Sessions are cleaned over all their lines (finished batches included), so
@@ -136,17 +138,19 @@ def write_batches(spark: SparkSession, data_dir: str, out_dir: str, done: Iterab
     partitions of pending batches are written (dynamic partition overwrite),
     so finished batches are never touched; the batch record is appended only
     after the data of those batches is committed. All batches are compacted at the
-    end; without a pending batch nothing is read further or written.
+    end; without a pending batch nothing is read further or written. ``lines``
+    take the place of the raw_logs table if given.
     """
+    lines = _raw(spark, data_dir) if lines is None else lines
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     done = sorted(set(done))
-    pending = pending_batches(rw.harmonize_layouts(_raw(spark, data_dir)), done)
+    pending = pending_batches(rw.harmonize_layouts(lines), done)
     if pending.isEmpty():
         return pending
-    events, outcomes, quarantined, decoded = converted(spark, data_dir, persist_dir=f"{out_dir}/_work")
+    events, outcomes, quarantined, decoded = converted(spark, data_dir, persist_dir=f"{out_dir}/_work", lines=lines)
     pend_ids = pending.select("batch_id")
     labels = _label_batches(outcomes, decoded)
-    file_batches = rw.large_files(rw.harmonize_layouts(_raw(spark, data_dir))).select("file_path", "batch_id")
+    file_batches = rw.large_files(rw.harmonize_layouts(lines)).select("file_path", "batch_id")
     q_batches = quarantined.join(file_batches, "file_path")
     for df, name in ((events, EVENT_OUTPUT), (labels, LABEL_OUTPUT), (q_batches, QUARANTINE_OUTPUT)):
         (df.join(pend_ids, "batch_id", "left_semi")
@@ -180,6 +184,20 @@ def raw_log_conversion(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/{COMPACT_OUTPUT}/{EVENT_OUTPUT}").select(*EVENT_COLUMNS)
 
 
+def import_raw_files(spark: SparkSession, files: str, rules_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean events from the servers' tab-separated log files; labels and quarantine are written beside them.
+
+    ``files`` is a pattern such as ``<root>/*/*.tsv``; each file's folder names its
+    batch. The rule tables come from ``rules_dir``. Batches that ``out_dir`` lists as
+    finished are not written again.
+    """
+    apply_session_conf(spark)
+    out_dir = out_dir or new_work_dir(spark, "raw_file_import")
+    lines = scan_raw_logs(spark, files, f"{out_dir}/_work")
+    write_batches(spark, rules_dir, out_dir, done_batches(spark, out_dir), lines)
+    return spark.read.parquet(f"{out_dir}/{COMPACT_OUTPUT}/{EVENT_OUTPUT}").select(*EVENT_COLUMNS)
+
+
 def raw_log_restart(spark: SparkSession, data_dir: str, done: Iterable[str] | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """Process only batches whose output is not yet written; one row per newly written batch.

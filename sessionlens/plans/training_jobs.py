@@ -65,10 +65,11 @@ def feature_matrix(spark: SparkSession, events: DataFrame, data_dir: str,
                    families: Sequence[str] | None = None) -> DataFrame:
     """Long feature matrix of ``events``.
 
-    The prepared events are cached because every family reads them; a lost
-    cached block is recomputed from its lineage.
+    The prepared events are written once, because every family reads them.
     """
-    prepared = ev.prepare_events(events).persist()
+    path = new_work_dir(spark, "prepared_events")
+    ev.prepare_events(events).write.parquet(path)
+    prepared = spark.read.parquet(path)
     return mx.session_feature_matrix(
         prepared, vocab=read_rules(spark, data_dir, "stage_vocab"), pairs=read_rules(spark, data_dir, "milestone_pairs"),
         boxes=read_rules(spark, data_dir, "click_boxes"), events=events, families=families)
@@ -79,6 +80,14 @@ def session_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_matrix(spark, read_events(spark, data_dir), data_dir)
 
 
+def kept_features(selection: DataFrame) -> dict[str, list[str]]:
+    """Each stage's kept feature names in order."""
+    kept: dict[str, list[str]] = {}
+    for r in selection.orderBy("level_group", "position").collect():
+        kept.setdefault(r["level_group"], []).append(r["feature"])
+    return kept
+
+
 def build_training_table(spark: SparkSession, events: DataFrame, labels: DataFrame, cohorts: DataFrame,
                          data_dir: str, out_dir: str, families: Sequence[str] | None = None,
                          k: int = config.N_FOLDS, seed: int = config.FOLD_SEED):
@@ -95,10 +104,7 @@ def build_training_table(spark: SparkSession, events: DataFrame, labels: DataFra
     selection = mx.select_features(long, mx.feature_order(long))
     selection.write.mode("overwrite").parquet(f"{out_dir}/selection")
     selection = spark.read.parquet(f"{out_dir}/selection")
-    kept_rows = selection.orderBy("level_group", "position").collect()
-    kept: dict[str, list[str]] = {}
-    for r in kept_rows:
-        kept.setdefault(r["level_group"], []).append(r["feature"])
+    kept = kept_features(selection)
     # Every family emits each of its features for every (session, stage), so
     # sorting the kept values by position gives an array aligned with ``kept``.
     # The selection has one row per (stage, feature) of the spec: a fixed size.
@@ -163,6 +169,9 @@ def chained_values(q: int, stage: str, s: Column, n_targets: int = config.N_TARG
     return vals
 
 
+MANIFEST_SCHEMA = "target int, position int, feature string"
+
+
 def manifest_rows(kept: dict[str, list[str]], targets=config.TARGETS) -> list[tuple[int, int, str]]:
     rows = []
     for q in targets:
@@ -174,14 +183,10 @@ def manifest_rows(kept: dict[str, list[str]], targets=config.TARGETS) -> list[tu
 
 def feature_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ordered model inputs per target, using the numeric-summary feature selection."""
-    sel = feature_selection(spark, data_dir).orderBy("level_group", "position").collect()
-    kept: dict[str, list[str]] = {}
-    for r in sel:
-        kept.setdefault(r["level_group"], []).append(r["feature"])
-    df = spark.createDataFrame(manifest_rows(kept), "target int, position int, feature string")
+    df = spark.createDataFrame(manifest_rows(kept_features(feature_selection(spark, data_dir))), MANIFEST_SCHEMA)
     out_dir = out_dir or new_work_dir(spark, "feature_manifest")
     df.write.mode("overwrite").json(f"{out_dir}/manifest")
-    return spark.read.schema("target int, position int, feature string").json(f"{out_dir}/manifest")
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_dir}/manifest")
 
 
 # ---------------------------------------------------------------------------
@@ -218,13 +223,18 @@ def target_rows(table: DataFrame, q: int, kept: dict[str, list[str]], scores: Da
                        vector.alias("features"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """A table whose writing has finished; null if it hasn't, or never began."""
+def _finished(spark: SparkSession, path: str) -> bool:
+    """Whether the writing of a table has finished."""
     try:
         spark.read.text(f"{path}/_SUCCESS")
-        return spark.read.parquet(path)
+        return True
     except AnalysisException:
-        return None
+        return False
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table whose writing has finished; null if it hasn't, or never began."""
+    return spark.read.parquet(path) if _finished(spark, path) else None
 
 
 def chained_cv(spark: SparkSession, table: DataFrame, kept: dict[str, list[str]], gaps: DataFrame,
@@ -261,10 +271,15 @@ def _table_once(spark, events, labels, cohorts, data_dir, run_dir, families):
     selection = _read_or_none(spark, f"{run_dir}/selection")
     if table is None or selection is None:
         return build_training_table(spark, events, labels, cohorts, data_dir, run_dir, families)
-    kept: dict[str, list[str]] = {}
-    for r in selection.orderBy("level_group", "position").collect():
-        kept.setdefault(r["level_group"], []).append(r["feature"])
-    return table, kept
+    return table, kept_features(selection)
+
+
+def _stage_gaps_once(spark: SparkSession, events: DataFrame, run_dir: str) -> DataFrame:
+    """The run's stage gaps, written once for all its targets."""
+    path = f"{run_dir}/stage_gaps"
+    if not _finished(spark, path):
+        ev.stage_transition_gaps(events).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _content_mark(df: DataFrame) -> list[int]:
@@ -311,10 +326,10 @@ def run_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
         events, labels, cohorts = _primary_inputs(spark, data_dir)
     run_dir = run_dir or default_run_dir(spark, data_dir, events, labels, asdict(settings), with_extra, list(families or ()), list(targets))
     table, kept = _table_once(spark, events, labels, cohorts, data_dir, run_dir, families)
-    gaps = ev.stage_transition_gaps(events)
+    gaps = _stage_gaps_once(spark, events, run_dir)
     oof = chained_cv(spark, table, kept, gaps, run_dir, settings, targets)
-    manifest = spark.createDataFrame(manifest_rows(kept, targets), "target int, position int, feature string")
-    manifest.write.mode("overwrite").json(f"{run_dir}/manifest")
+    if not _finished(spark, f"{run_dir}/manifest"):
+        spark.createDataFrame(manifest_rows(kept, targets), MANIFEST_SCHEMA).write.mode("overwrite").json(f"{run_dir}/manifest")
     evl.oof_matrix(oof).write.mode("overwrite").parquet(f"{run_dir}/matrices")
     return oof, table, kept, run_dir, cohorts
 
@@ -370,11 +385,8 @@ def batch_scoring(spark: SparkSession, data_dir: str, run_dir: str | None = None
     """
     _, _, _, run_dir, _ = run_training(spark, data_dir, run_dir, settings)
     table = spark.read.parquet(f"{run_dir}/training_table")
-    sel = spark.read.parquet(f"{run_dir}/selection").orderBy("level_group", "position").collect()
-    kept: dict[str, list[str]] = {}
-    for r in sel:
-        kept.setdefault(r["level_group"], []).append(r["feature"])
-    gaps = ev.stage_transition_gaps(read_events(spark, data_dir))
+    kept = kept_features(spark.read.parquet(f"{run_dir}/selection"))
+    gaps = spark.read.parquet(f"{run_dir}/stage_gaps")
 
     def score_fold(f: int) -> None:
         prior: DataFrame | None = None
@@ -395,6 +407,30 @@ def batch_scoring(spark: SparkSession, data_dir: str, run_dir: str | None = None
         "session_id", F.col("target").cast("int"), F.col("fold").cast("int"), "score")
 
 
+def compare_model_inputs(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Per target and position, the input saved at training, the one that scoring uses, and whether they match.
+
+    A trained target without a saved list is an error.
+    """
+    saved = spark.read.schema(MANIFEST_SCHEMA).json(f"{run_dir}/manifest").withColumnRenamed("feature", "trained_feature")
+    targets = sorted(r["target"] for r in spark.read.parquet(f"{run_dir}/oof").select("target").distinct().collect())
+    unlisted = set(targets) - {r["target"] for r in saved.select("target").distinct().collect()}
+    if unlisted:
+        raise ValueError(f"no saved feature list for targets {sorted(unlisted)}")
+    used = manifest_rows(kept_features(spark.read.parquet(f"{run_dir}/selection")), targets)
+    scored = spark.createDataFrame(used, MANIFEST_SCHEMA).withColumnRenamed("feature", "scored_feature")
+    return saved.join(scored, ["target", "position"], "full").select(
+        "target", "position", "trained_feature", "scored_feature",
+        F.col("trained_feature").eqNullSafe(F.col("scored_feature")).alias("matches"))
+
+
+def batch_scoring_manifest(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                           settings: tr.TreeSettings | None = None) -> DataFrame:
+    """Checks that batch scoring gives a saved run's models the inputs that they were trained on."""
+    _, _, _, run_dir, _ = run_training(spark, data_dir, run_dir, settings)
+    return compare_model_inputs(spark, run_dir)
+
+
 # ---------------------------------------------------------------------------
 # Single-target models on the three summary families.
 # ---------------------------------------------------------------------------
