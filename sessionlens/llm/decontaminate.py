@@ -28,6 +28,7 @@ EDIT_SHARE = 0.1
 BLOCK_BYTES = 8 << 20
 PIECE = 1 << 20
 FILTER_BITS = 22
+GAP = 0  # in no normalised text
 FOLDED = np.array([c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
 
 
@@ -117,7 +118,9 @@ def aligned(item: np.ndarray, data: np.ndarray, low: int, high: int) -> tuple[in
     """Fewest edits that turn ``item`` into a region of ``data`` between two diagonals, and that region.
 
     Row by row over the item; entry ``d`` of a row is the cell on diagonal
-    ``low + d``. The region's start travels with the costs.
+    ``low + d``. The region's start travels with the costs. Putting a gap between
+    texts in place of a character costs more than leaving the character out, so
+    that a region never reaches out of its text.
     """
     width, never = high - low + 1, 1 << 20
     diagonals = np.arange(width)
@@ -125,13 +128,14 @@ def aligned(item: np.ndarray, data: np.ndarray, low: int, high: int) -> tuple[in
     valid = (column >= 0) & (column <= len(data))
     scale = 1 << 32
     cost = np.where(valid, column, never * scale)  # edits * scale + start
-    padded = np.concatenate([data, [0]])
+    padded = np.concatenate([data, [GAP]])
+    change = np.where(padded == GAP, 2 * scale, scale)
     for row in range(1, len(item) + 1):
         column = low + row + diagonals
         valid = (column >= 0) & (column <= len(data))
         inside = valid & (column >= 1)
-        differs = padded[np.clip(column - 1, 0, len(data))] != item[row - 1]
-        step = np.where(inside, cost + differs * scale, never * scale)
+        before = np.clip(column - 1, 0, len(data))
+        step = np.where(inside, cost + (padded[before] != item[row - 1]) * change[before], never * scale)
         step[:-1] = np.minimum(step[:-1], cost[1:] + scale)
         step = np.minimum.accumulate(step - diagonals * scale) + diagonals * scale
         cost = np.where(valid, step, never * scale)
@@ -145,7 +149,7 @@ def search(texts: Iterable[str | None], items: Items) -> dict[tuple[int, int], t
     Texts are searched together, with gaps that no item can bridge. Long ones are
     cut into pieces that overlap by more than any item's region.
     """
-    gap = np.zeros(int(items.sizes.max() + items.edits.max()) + GRAM, np.uint8)
+    gap = np.full(int(items.sizes.max() + items.edits.max()) + GRAM, GAP, np.uint8)
     overlap = 2 * len(gap)
     out: dict[tuple[int, int], tuple[int, int, int]] = {}
     held: list[tuple[int, int, np.ndarray]] = []

@@ -67,6 +67,15 @@ def test_leaks_are_found_up_to_the_edit_budget(spark, odd_docs):
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_cut_off_items_count_for_the_text_that_holds_them():
+    # Made-up item; the texts hold it without its first or last characters, next to texts without it.
+    item = "the quick brown fox jumps over the lazy dog while seven wizards watch from a distant hill"
+    items = decontaminate.Items(["a"], [decontaminate.normalised(item)], 0.1)
+    texts = ["a clean text", item[5:] + " and more", "another clean text", "more and " + item[:-5], "", item[2:-3], "clean"]
+    found = {row: match for (row, _), match in decontaminate.search(texts, items).items()}
+    assert found == {1: (5, 0, len(item) - 5), 3: (5, 9, len(item) + 4), 5: (5, 0, len(item) - 5)}
+
+
 def test_alignment_equals_edit_distance():
     random = np.random.default_rng(0)
     for _ in range(30):
