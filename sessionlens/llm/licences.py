@@ -1,18 +1,18 @@
 """Licence notices in texts, by a classifier of word n-grams that templates confirm.
 
-A paragraph (a line of a text) is described by its words and word pairs that
-hold a legal term, and a multinomial logistic regression assigns it to a licence
-family or to none. Predictions less sure than a calibrated probability are
-reported as ``unknown``. A family is confirmed if the paragraph holds most of the
-words of one of its notices. A paragraph without a legal term has no features, so
-only the others are read further.
+A paragraph (a line of a text) is described by those of its words and word pairs
+that occur in the training paragraphs, and a multinomial logistic regression
+assigns it to a licence family or to none. Every paragraph is judged, whatever
+its language. A family is confirmed if the paragraph holds most of the words of one
+of its notices. Other predictions less sure than a calibrated probability are
+reported as ``unknown``.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +20,6 @@ from pyspark.sql import functions as F
 from sessionlens.llm.tables import load
 
 NONE, UNKNOWN = "none", "unknown"
-#: Words that make a paragraph worth reading.
-LEGAL_TERMS = (
-    "licence", "licences", "licenced", "license", "licenses", "licensed", "licensing", "sublicense", "copyright", "copyrighted", "copyleft",
-    "permission", "warranty", "warranties", "redistribute", "redistribution", "rights", "unlicense", "gpl", "lgpl", "agpl", "spdx",
-)
 #: Usual notices by family.
 NOTICES = {
     "apache": (
@@ -56,11 +51,21 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ),
-    "cc-by": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "cc-by-nc": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "proprietary": ("All rights reserved.", "All rights reserved. No part of this publication may be reproduced without prior written permission."),
+    "cc-by": ("Licensed under CC BY 4.0.", "This text is available under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "This text is available under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    "cc-by-nc": ("Licensed under CC BY-NC 4.0.", "This text is available under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "proprietary": (
+        "All rights reserved.", "All rights reserved. No part of this publication may be reproduced without prior written permission.",
+        "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados.",
+    ),
+}
+#: How a licence is named in other languages, and the names that go there.
+NAMING = ("Lizenziert unter {}.", "Veröffentlicht unter der Lizenz {}.", "Sous licence {}.", "Publié sous la licence {}.", "Bajo licencia {}.", "Publicado bajo la licencia {}.")
+NAMES = {
+    "apache": "Apache 2.0", "mit": "MIT", "bsd": "BSD", "gpl": "GNU GPL 3.0", "lgpl": "GNU LGPL 2.1", "mpl": "MPL 2.0",
+    "cc-by": "CC BY 4.0", "cc-by-sa": "CC BY-SA 4.0", "cc-by-nc": "CC BY-NC 4.0",
 }
+NOTICES = {family: (*notices, *[naming.format(NAMES[family]) for naming in NAMING if family in NAMES]) for family, notices in NOTICES.items()}
 #: Made-up sentences that use legal terms without granting or naming a licence.
 ORDINARY = (
     "He lost his driving license after the accident.", "The rights of the citizens were discussed in parliament.",
@@ -69,13 +74,30 @@ ORDINARY = (
     "A fishing license costs ten euros a year.", "They entered the house without permission.",
     "The lecture explains how copyright came about.", "The redistribution of land took a decade.",
 )
+#: Made-up prose full of the small words that notices also use.
+PROSE = (
+    "", "The river runs to the sea, and this is where all of the boats are in the evening.", "It was not a part of the house that you may see without a lamp.",
+    "We can do this with a friend or by any other person in the morning, as he said on the way to the lake.",
+    "She sat on this chair for an hour, at the window that is over the door, and looked from one tree to another.",
+    "Der Hund liegt unter der Bank der Schule, und die Kinder sind mit dem Vater in der Stadt, wo alle auf den Zug warten.",
+    "Der Mann, der mit dem Rad kommt, spricht mit der Frau und mit den Kindern, die mit uns essen.", "They sat by the lake, and it was for the best that they went by the road.",
+    "Le chat est sous la table de la cuisine, et tous les enfants sont dans le jardin avec une amie.",
+    "El gato duerme bajo la mesa de la cocina, y todos los niños están en el jardín con una amiga.",
+)
+#: Made-up notices of licences outside the families, to tell them from prose.
+OTHER = (
+    "Licensed under the Silver Lantern Terms.", "Released under the Northwind License.", "Distributed under the Marble Gate License, version 2.",
+    "Use is subject to the Tin Soldier Agreement, revision 3.", "Covered by the Quiet Meadow License.", "This database is licensed for private study only.",
+    "Lizenziert unter den Bedingungen des Verlags.", "Sous licence de la maison.", "Bajo licencia de la casa.", "Copyright 2020 by the author.",
+    "Licensed under the", "Licensed under", "Released under the License", "Distributed under the License", "Covered by the License",
+    "Use is subject to the Agreement", "Lizenziert unter", "Sous licence", "Bajo licencia",
+)
 #: Made-up notices of licences outside the families, to calibrate what is unknown.
 FOREIGN = (
     "Licensed under the Riverbank Sharing Terms.", "Use is subject to the Harbour Software Agreement, edition 7.",
     "Distributed under the Greenfield Community License.", "This data set is licensed for weather research only.",
     "Released under the Copper Kettle License.", "Covered by the Open Orchard License, revision 5.",
 )
-FEATURES = 1 << 14
 CONFIRMED_SHARE = 0.8
 
 
@@ -84,29 +106,37 @@ def words(text: Column) -> Column:
 
 
 def word_grams(listed: Column) -> Column:
-    """Words and pairs of neighbouring words, for a paragraph with a legal term."""
-    pairs = F.transform(F.slice(listed, 2, F.greatest(F.size(listed) - 1, F.lit(0))), lambda word, i: F.concat_ws(" ", listed[i], word))
-    return F.array_distinct(F.concat(listed, pairs))
-
-
-def has_legal_term(text: Column) -> Column:
-    return text.rlike(r"(?i)\b(?:" + "|".join(LEGAL_TERMS) + r")\b")
+    """Words and pairs of neighbouring words."""
+    pairs = F.zip_with(listed, F.slice(listed, 2, F.size(listed)), lambda word, following: F.concat_ws(" ", word, following))
+    return F.concat(listed, pairs)
 
 
 def examples(spark: SparkSession) -> DataFrame:
-    """Training paragraphs ``(text, family, part)``: notices and ordinary sentences, whole and without each fifth word.
+    """Training paragraphs ``(text, family, part)``: notices, also amid prose, ordinary sentences and small words, whole and without each fifth word.
 
     Rows of part 0 are whole; the variants of parts 1 to 5 lack every word whose position has that remainder.
     """
-    rows = [(text, family) for family, notices in NOTICES.items() for text in notices] + [(text, NONE) for text in ORDINARY]
-    whole = spark.createDataFrame(rows, "text string, family string")
+    notices = [(text, family) for family, notices in NOTICES.items() for text in notices]
+    amid = [(f"{PROSE[i % len(PROSE)]} {text}", family) for i, (text, family) in enumerate(notices)]
+    listed = [text.replace(",", "").replace(".", "").split() for text in PROSE]
+    small_words = sorted({" ".join(each[i : i + size]) for each in listed for size in (1, 2) for i in range(len(each))})
+    rest = [(text, UNKNOWN) for text in OTHER] + [(text, NONE) for text in (*ORDINARY, *PROSE, *small_words)]
+    whole = spark.createDataFrame([*notices, *amid, *rest], "text string, family string")
     parts = whole.select("text", "family", F.explode(F.sequence(F.lit(0), F.lit(5))).alias("part"))
     thinned = F.array_join(F.filter(F.split("text", " "), lambda _, i: (F.col("part") == 0) | (i % 5 + 1 != F.col("part"))), " ")
     return parts.select(thinned.alias("text"), "family", "part")
 
 
 def described(paragraphs: DataFrame) -> DataFrame:
-    return paragraphs.withColumn("grams", word_grams(words(F.col("text"))))
+    """With ``grams``; a generator between the two steps keeps the optimizer from splitting a text several times."""
+    split = paragraphs.select("*", F.explode(F.array(words(F.col("text")))).alias("words"))
+    return split.withColumn("grams", word_grams(F.col("words"))).drop("words")
+
+
+def likeliest(families: list[str]) -> Column:
+    """``(probability, guess)`` of the likeliest of the licence families."""
+    chances = vector_to_array("probability")
+    return F.greatest(*[F.struct(F.get(chances, F.lit(i)).alias("probability"), F.lit(name).alias("guess")) for i, name in enumerate(families) if name in NOTICES])
 
 
 def train(spark: SparkSession) -> tuple[PipelineModel, list[str], float]:
@@ -118,16 +148,16 @@ def train(spark: SparkSession) -> tuple[PipelineModel, list[str], float]:
     taught = described(examples(spark)).coalesce(1)
     stages = [
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
+        CountVectorizer(inputCol="grams", outputCol="features", binary=True),
         LogisticRegression(regParam=0.002, maxIter=60, family="multinomial"),
     ]
     fitted = Pipeline(stages=stages).fit(taught)
     families = fitted.stages[0].labels
     model = PipelineModel(fitted.stages[1:])
-    sure = F.array_max(vector_to_array("probability"))
+    sure = likeliest(families).getField("probability")
     foreign = described(spark.createDataFrame([(text,) for text in FOREIGN], "text string"))
     low = model.transform(foreign).agg(F.percentile(sure, F.lit(0.9)).alias("bound")).first().bound
-    high = model.transform(taught.where(F.col("family") != NONE)).agg(F.percentile(sure, F.lit(0.1)).alias("bound")).first().bound
+    high = model.transform(taught.where(F.col("family").isin(list(NOTICES)))).agg(F.percentile(sure, F.lit(0.1)).alias("bound")).first().bound
     return model, families, (low + high) / 2
 
 
@@ -146,19 +176,19 @@ def licence_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = docs.sparkSession
     model, families, bound = train(spark)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(has_legal_term(F.col("text")))
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(has_legal_term(F.col("text")))
-    chances = model.transform(described(lines)).withColumn("chances", vector_to_array("probability"))
-    likeliest = F.array_max("chances")
-    guess = F.array(*[F.lit(name) for name in families])[F.array_position("chances", likeliest).cast("int") - 1]
-    judged = chances.select("id", "line", "text", likeliest.alias("probability"), guess.alias("guess")).where(F.col("guess") != NONE)
-    named = judged.withColumn("family", F.when(F.col("probability") >= bound, F.col("guess")).otherwise(UNKNOWN))
-    held = words(F.col("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    judged = model.transform(described(lines))
+    notices = judged.where(F.get(vector_to_array("probability"), F.lit(families.index(NONE))) < 0.5)
+    named = notices.select("id", "line", "text", likeliest(families).alias("best")).select("id", "line", "text", "best.*")
+    compared = named.select("*", F.explode(F.array(words(F.col("text")))).alias("held")).join(F.broadcast(templates(spark)), F.col("guess") == F.col("family"))
+    held = F.col("held")
     share = F.array_max(F.transform("notices", lambda notice: F.size(F.array_intersect(notice, held)) / F.size(notice)))
-    out = named.join(F.broadcast(templates(spark)), "family", "left").withColumn("template_share", share)
+    out = compared.withColumn("share", share).withColumn("confirmed", F.col("share") >= CONFIRMED_SHARE)
+    known = F.col("confirmed") | (F.col("probability") >= bound)
     return out.select(
-        F.col("id").alias(id_column), "line", "text", "family", "probability", "template_share",
-        F.coalesce(F.col("template_share") >= CONFIRMED_SHARE, F.lit(False)).alias("confirmed"),
+        F.col("id").alias(id_column), "line", "text", F.when(known, F.col("guess")).otherwise(UNKNOWN).alias("family"), "probability",
+        F.when(known, F.col("share")).alias("template_share"), "confirmed",
     )
 
 

@@ -123,6 +123,14 @@ def test_licence_families(spark, odd_docs):
     assert licences.licence_notices(odd_docs).count() == 0
 
 
+def test_licences_are_named_without_english_legal_words(spark):
+    # Made-up documents: notices in several languages, then prose with the same small words.
+    texts = ["This text is available under CC BY-SA 4.0.", "Lizenziert unter CC BY 4.0", "Publicado bajo la licencia MIT.", "Tous droits réservés.",
+             "Der Hund, der mit uns kam, schläft unter der Treppe.", "Elle est sous la pluie.", "This is the end of the road."]
+    found = licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: (row.family, row.confirmed) for row in found} == {0: ("cc-by-sa", True), 1: ("cc-by", True), 2: ("mit", True), 3: ("proprietary", True)}
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path, tokenizer_dir):
     # Made-up corpus: a text without letters, a copy, a shared passage and a benchmark leak.
     random.seed(9)
