@@ -1,7 +1,7 @@
 """Licence notices in texts, by a classifier of word n-grams that templates confirm.
 
-A paragraph (a line of a text) is described by those of its words and word pairs
-that occur in the training paragraphs, and a multinomial logistic regression
+A paragraph (a line, or several that a sentence is wrapped over) is described by
+those of its words and word pairs that occur in the training paragraphs, and a multinomial logistic regression
 assigns it to a licence family or to none. Every paragraph is judged, whatever
 its language. A family is confirmed if the paragraph holds most of the words of one
 of its notices. Other predictions less sure than a calibrated probability are
@@ -99,6 +99,8 @@ FOREIGN = (
     "Released under the Copper Kettle License.", "Covered by the Open Orchard License, revision 5.",
 )
 CONFIRMED_SHARE = 0.8
+#: Characters a line of wrapped text has room for, at least and at most.
+NARROWEST, WIDEST = 60, 120
 
 
 def words(text: Column) -> Column:
@@ -127,6 +129,24 @@ def examples(spark: SparkSession) -> DataFrame:
     return parts.select(thinned.alias("text"), "family", "part")
 
 
+def wrapped(line: Column, following: Column) -> Column:
+    """Whether a sentence goes on in the following line, because its next word had no room in this one."""
+    room = F.length(line) + F.length(F.regexp_extract(following, r"^\W*\S+", 0))
+    ended = F.substring(F.rtrim(line), -3, 3).rlike(r"[.!?。！？][\"')\]]*$")
+    return (F.length(line) <= WIDEST) & (room >= NARROWEST) & (F.trim(following) != "") & (F.trim(line) != "") & ~ended
+
+
+def paragraphs(texts: DataFrame) -> DataFrame:
+    """``(id, line, text)`` of each paragraph, with the line that it starts in."""
+    split = texts.select("id", F.explode(F.array(F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"))).alias("lines")).where("lines is not null")
+    lines = F.col("lines")
+    begins = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | ~wrapped(F.get(lines, i - 1), F.get(lines, i)))
+    found = split.select("id", "lines", F.explode(F.array(begins)).alias("begins"))
+    ends = F.concat(F.slice("begins", 2, F.size("begins")), F.array(F.size("lines")))
+    joined = F.zip_with("begins", ends, lambda start, end: F.struct(start.alias("line"), F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("text")))
+    return found.select("id", F.inline(joined))
+
+
 def described(paragraphs: DataFrame) -> DataFrame:
     """With ``grams``; a generator between the two steps keeps the optimizer from splitting a text several times."""
     split = paragraphs.select("*", F.explode(F.array(words(F.col("text")))).alias("words"))
@@ -169,15 +189,15 @@ def templates(spark: SparkSession) -> DataFrame:
 def licence_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, line, text, family, probability, template_share, confirmed)``, one row per notice found.
 
-    ``line`` counts from 0. ``template_share`` is the largest share of the words of
-    one of the family's notices that the line holds; null for an unknown family.
+    ``line`` is where the notice's paragraph starts, from 0. ``template_share`` is the largest share of the words of
+    one of the family's notices that the paragraph holds; null for an unknown family.
     Null texts have no notices. Repeated rows are read one by one, an empty table
     gives no rows, and other columns are not read.
     """
     spark = docs.sparkSession
     model, families, bound = train(spark)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = paragraphs(texts)
     judged = model.transform(described(lines))
     notices = judged.where(F.get(vector_to_array("probability"), F.lit(families.index(NONE))) < 0.5)
     named = notices.select("id", "line", "text", likeliest(families).alias("best")).select("id", "line", "text", "best.*")

@@ -123,6 +123,20 @@ def test_licence_families(spark, odd_docs):
     assert licences.licence_notices(odd_docs).count() == 0
 
 
+def test_licence_texts_are_read_across_wrapped_lines(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    docs = spark.createDataFrame([(0, f"A title\n\n{mit}\n\nA last line."), (1, bsd)], "doc_id long, text string")
+    found = licences.licence_notices(docs).collect()
+    assert {(row.doc_id, row.line, row.text, row.family, row.confirmed) for row in found} == {(0, 2, mit, "mit", True), (1, 0, bsd, "bsd", True)}
+
+
 def test_licences_are_named_without_english_legal_words(spark):
     # Made-up documents: notices in several languages, then prose with the same small words.
     texts = ["This text is available under CC BY-SA 4.0.", "Lizenziert unter CC BY 4.0", "Publicado bajo la licencia MIT.", "Tous droits réservés.",
