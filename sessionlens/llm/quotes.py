@@ -2,8 +2,9 @@
 
 Lines that start with ``>`` are quotes, nested as deep as they have such marks.
 Every quoted line is normalised, hashed and joined to the first message of its
-conversation that wrote the line itself; the message that most of the outermost
-quotes come from is the one replied to. Quotes are then left out of the text.
+conversation that wrote the line itself; the message that most quotes of the
+outermost level with a known source come from is the one replied to. Quotes are
+then left out of the text.
 """
 
 from __future__ import annotations
@@ -36,10 +37,10 @@ def quote_links(messages: DataFrame) -> DataFrame:
     lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
     hashed = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), passage_hash(F.col("line")).alias("passage")).where("passage is not null")
     written = hashed.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("reply_to"))
-    quoted = hashed.where("level = 1").groupBy("conv_id", "turn", "passage").agg(F.count("*").alias("lines"))
+    quoted = hashed.where("level > 0").groupBy("conv_id", "turn", "level", "passage").agg(F.count("*").alias("lines"))
     found = quoted.join(written, ["conv_id", "passage"]).where("reply_to < turn")
-    matched = found.groupBy("conv_id", "turn", "reply_to").agg(F.sum("lines").alias("matched_lines"))
-    best = matched.groupBy("conv_id", "turn").agg(F.max(F.struct("matched_lines", "reply_to")).alias("best"))
+    matched = found.groupBy("conv_id", "turn", "level", "reply_to").agg(F.sum("lines").alias("matched_lines"))
+    best = matched.groupBy("conv_id", "turn").agg(F.max(F.struct((-F.col("level")).alias("nearness"), "matched_lines", "reply_to")).alias("best"))
     return best.select("conv_id", "turn", "best.reply_to", "best.matched_lines")
 
 

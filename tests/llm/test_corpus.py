@@ -113,6 +113,13 @@ def test_replies_follow_what_they_quote(spark):
     assert got[2, 0] == ("Quoted from elsewhere.", None, 0, 0) and got[2, 1] == (None, None, 1, 0) and len(got) == 8
 
 
+def test_nested_quotes_link_where_outer_ones_have_no_source(spark):
+    # Made-up messages; the one that turn 2 answers is missing.
+    rows = [(1, 0, "user", "Where is the key?"), (1, 2, "user", ">> Where is the key?\n> Under the mat.\nThanks!")]
+    found = quotes.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {row.turn: (row.reply_to, row.thread, row.depth) for row in found.collect()} == {0: (None, 0, 0), 2: (0, 0, 1)}
+
+
 def test_licence_families(spark, odd_docs):
     # Made-up documents around common notices.
     texts = ["First line.\nReleased under the MIT License.\nlast", "This work is licensed under the GNU General Public License, version 3.",
