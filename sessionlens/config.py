@@ -129,7 +129,7 @@ THRESHOLD_GRID_MILLIS = (600, 650)
 GBT_PARAMS = {
     "max_depth": 4,
     "step_size": 0.02,
-    "max_iter": 150,
+    "max_iter": 2500,
     "subsampling_rate": 0.8,
     "feature_subset": "0.5",
     "patience": 50,

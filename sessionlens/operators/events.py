@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens import config
@@ -116,6 +116,19 @@ def event_density(events: DataFrame) -> DataFrame:
                          F.abs(safe_div("index", "elapsed_time")).alias("density"))
 
 
+def _is_closing_checkpoint(closing: Mapping[str, str]) -> Column:
+    """Whether a row is the checkpoint that closes its own stage."""
+    marker = F.lit(False)
+    for stage, fqid in closing.items():
+        marker = marker | ((F.col(STAGE) == stage) & (F.col("fqid") == fqid))
+    return F.coalesce(marker, F.lit(False))
+
+
+def finished_stages(events: DataFrame, closing: Mapping[str, str] = config.CLOSING_CHECKPOINTS) -> DataFrame:
+    """Each session's stages that have their closing checkpoint."""
+    return events.filter(_is_closing_checkpoint(closing)).select(SESSION, STAGE).distinct()
+
+
 def truncate_after_checkpoint(events: DataFrame,
                               closing: Mapping[str, str] = config.CLOSING_CHECKPOINTS,
                               keep_unfinished: bool = True) -> DataFrame:
@@ -126,11 +139,7 @@ def truncate_after_checkpoint(events: DataFrame,
     by time, so a later row with an earlier clock stays. A stage without the
     checkpoint is kept whole unless ``keep_unfinished`` is false.
     """
-    marker = None
-    for stage, fqid in closing.items():
-        cond = (F.col(STAGE) == stage) & (F.col("fqid") == fqid)
-        marker = cond if marker is None else marker | cond
-    marker = F.coalesce(marker, F.lit(False))
+    marker = _is_closing_checkpoint(closing)
     first_marker = F.min(F.when(marker, F.struct(*[F.col(c) for c in ORDER])))
     cuts = (events.groupBy(SESSION, STAGE)
             .agg(first_marker.getField("elapsed_time").alias("_cut_time")))

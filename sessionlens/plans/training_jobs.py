@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from importlib import resources
 
@@ -181,11 +182,19 @@ def manifest_rows(kept: dict[str, list[str]], targets=config.TARGETS) -> list[tu
     return rows
 
 
+def _write_report(spark: SparkSession, out_dir: str, report: dict) -> None:
+    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/report")
+
+
 def feature_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ordered model inputs per target, using the numeric-summary feature selection."""
+    """Ordered model inputs per target, using the numeric-summary feature selection.
+
+    The settings are written beside it; the score stays empty until a training run has one.
+    """
     df = spark.createDataFrame(manifest_rows(kept_features(feature_selection(spark, data_dir))), MANIFEST_SCHEMA)
     out_dir = out_dir or new_work_dir(spark, "feature_manifest")
     df.write.mode("overwrite").json(f"{out_dir}/manifest")
+    _write_report(spark, out_dir, {"settings": asdict(tr.CHAIN_SETTINGS), "f1": None})
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_dir}/manifest")
 
 
@@ -291,7 +300,7 @@ def _content_mark(df: DataFrame) -> list[int]:
 def _code_mark() -> str:
     """Checksum of the package's source, so that changed code never continues an older run."""
     root = resources.files("sessionlens")
-    files = sorted(p for folder in ("", "operators", "functions", "plans") for p in (root / folder).iterdir() if p.name.endswith(".py"))
+    files = sorted(p for folder in ("", "sources", "operators", "functions", "plans") for p in (root / folder).iterdir() if p.name.endswith(".py"))
     return hashlib.sha1(b"".join(p.read_bytes() for p in files)).hexdigest()
 
 
@@ -308,12 +317,14 @@ def default_run_dir(spark: SparkSession, data_dir: str, events: DataFrame, label
 
 def run_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                  settings: tr.TreeSettings | None = None, families: Sequence[str] | None = None,
-                 with_extra: bool = False, targets=config.TARGETS):
+                 with_extra: bool = False, targets=config.TARGETS, without_replays: bool = False):
     """Features, pruning, folds and the chained run; returns (oof, table, kept, run_dir, cohorts).
 
     Finished steps (feature table, per-target scores) found in the run folder
     are reused, which is how a stopped run resumes; see :func:`default_run_dir`.
     Extra sessions take part in training only if all their labels are known.
+    ``without_replays`` cuts each stage at its closing checkpoint before anything
+    is computed from it.
     """
     settings = settings or tr.CHAIN_SETTINGS
     if with_extra:
@@ -324,6 +335,8 @@ def run_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
         labels = labels.drop("cohort")
     else:
         events, labels, cohorts = _primary_inputs(spark, data_dir)
+    if without_replays:
+        events = ev.truncate_after_checkpoint(events)
     run_dir = run_dir or default_run_dir(spark, data_dir, events, labels, asdict(settings), with_extra, list(families or ()), list(targets))
     table, kept = _table_once(spark, events, labels, cohorts, data_dir, run_dir, families)
     gaps = _stage_gaps_once(spark, events, run_dir)
@@ -349,13 +362,12 @@ def full_training_run(spark: SparkSession, data_dir: str, run_dir: str | None =
     primary_ids = cohorts.filter(F.col("cohort") == co.PRIMARY)
     cells = evl.primary_cells(oof, primary_ids).persist()
     sweep = evl.threshold_sweep(cells)
-    best = evl.best_threshold(sweep).first()
-    threshold = float(best["threshold"])
+    threshold = float(evl.best_threshold(sweep).first()["threshold"])
     pooled = evl.pooled_macro_f1(cells, threshold).first()
     evl.per_target_f1(cells, threshold).write.mode("overwrite").parquet(f"{run_dir}/per_target_f1")
     report = {"threshold": threshold, "f1": float(pooled["f1"]), "n_cells": int(pooled["n_cells"]),
               "settings": asdict(settings), "data_dir": data_dir}
-    spark.createDataFrame([(json.dumps(report),)], "report string").write.mode("overwrite").text(f"{run_dir}/report")
+    _write_report(spark, run_dir, report)
     cells.unpersist()
     return spark.createDataFrame([(threshold, float(pooled["f1"]), int(pooled["n_cells"]))],
                                  "threshold double, f1 double, n_cells bigint")
@@ -376,37 +388,91 @@ def model_diagnostics(spark: SparkSession, data_dir: str, run_dir: str | None =
     return spark.createDataFrame(rows, "target int, fold int, feature string, importance double, n_trees int")
 
 
-def batch_scoring(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                  settings: tr.TreeSettings | None = None) -> DataFrame:
-    """Score every session of each target's stage with each saved fold model.
+def score_with_saved_models(spark: SparkSession, table: DataFrame, kept: dict[str, list[str]], gaps: DataFrame, run_dir: str,
+                            out_dir: str, targets: Sequence[int] = config.TARGETS) -> DataFrame:
+    """Each fold's scores of all rows of ``table``, from a run's saved models: session_id, target, fold, score.
 
-    For fold f, target q uses as chained inputs the scores the fold-f models
-    of earlier targets gave the same session in this pass.
+    For fold f, target q uses as chained inputs the scores that the fold-f models
+    of earlier targets gave the same session. Scores are written under ``out_dir``.
     """
-    _, _, _, run_dir, _ = run_training(spark, data_dir, run_dir, settings)
-    table = spark.read.parquet(f"{run_dir}/training_table")
-    kept = kept_features(spark.read.parquet(f"{run_dir}/selection"))
-    gaps = spark.read.parquet(f"{run_dir}/stage_gaps")
-
     def score_fold(f: int) -> None:
         prior: DataFrame | None = None
-        for q in config.TARGETS:
+        for q in targets:
             rows = target_rows(table, q, kept, prior, gaps, labelled_only=False)
             model = tr.load_classifier(f"{run_dir}/models/target={q}/fold={f}")
             pred = model.transform(rows)
             scored = pred.select("session_id", F.lit(q).alias("target"), tr.positive_probability(pred).alias("score"))
-            path = f"{run_dir}/batch_scores/fold={f}/target={q}"
+            path = f"{out_dir}/fold={f}/target={q}"
             scored.write.mode("overwrite").parquet(path)
-            scored = spark.read.parquet(path).withColumn("target", F.lit(q))
+            scored = spark.read.schema("session_id bigint, score double").parquet(path).withColumn("target", F.lit(q))
             prior = scored if prior is None else prior.unionByName(scored)
 
-    from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=config.N_FOLDS) as pool:
         list(pool.map(score_fold, range(config.N_FOLDS)))
-    return spark.read.parquet(f"{run_dir}/batch_scores").select(
+    return spark.read.parquet(out_dir).select(
         "session_id", F.col("target").cast("int"), F.col("fold").cast("int"), "score")
 
 
+def batch_scoring(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                  settings: tr.TreeSettings | None = None) -> DataFrame:
+    """Score every session of each target's stage with each saved fold model."""
+    _, table, kept, run_dir, _ = run_training(spark, data_dir, run_dir, settings)
+    gaps = spark.read.parquet(f"{run_dir}/stage_gaps")
+    return score_with_saved_models(spark, table, kept, gaps, run_dir, f"{run_dir}/batch_scores")
+
+
+# ---------------------------------------------------------------------------
+# Answers of sessions, from their play up to each stage's closing checkpoint.
+# ---------------------------------------------------------------------------
+
+def scoring_table(spark: SparkSession, events: DataFrame, data_dir: str, kept: dict[str, list[str]]) -> DataFrame:
+    """Feature rows of sessions that a run has not seen, with the inputs that its models know.
+
+    Like a training table, but without labels and folds.
+    """
+    positions = [(stage, name, i) for stage, names in kept.items() for i, name in enumerate(names)]
+    wanted = spark.createDataFrame(positions, "level_group string, feature string, position int")
+    values = (feature_matrix(spark, events, data_dir).join(F.broadcast(wanted), ["level_group", "feature"])
+              .groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct("position", "value"))).alias("values")))
+    return values.select(*KEYS, F.lit(None).cast("int").alias("fold"), F.transform("values", lambda x: x["value"]).alias("features"),
+                         F.lit(None).cast("map<int, int>").alias("labels"))
+
+
+def answers(scores: DataFrame, finished: DataFrame, threshold: float) -> DataFrame:
+    """Mean score over the folds and the answer it stands for, for each target whose stage was finished."""
+    stages = F.create_map(*[F.lit(x) for q in config.TARGETS for x in (q, config.stage_of_target(q))])
+    means = scores.groupBy("session_id", "target").agg(F.avg("score").alias("score")).withColumn("level_group", stages[F.col("target")])
+    return means.join(finished, list(KEYS), "left_semi").select(
+        F.concat_ws("_q", "session_id", "target").alias("session_key"), "session_id", "target", "score",
+        F.lit(threshold).alias("threshold"), (F.col("score") > threshold).cast("int").alias("correct"))
+
+
+def predict_answers(spark: SparkSession, events: DataFrame, data_dir: str, run_dir: str, out_dir: str,
+                    targets: Sequence[int] = config.TARGETS) -> DataFrame:
+    """Quiz answers of any sessions, from the models that a finished run ``without_replays`` has saved."""
+    played = ev.truncate_after_checkpoint(events)
+    kept = kept_features(spark.read.parquet(f"{run_dir}/selection"))
+    table = scoring_table(spark, played, data_dir, kept)
+    table.write.parquet(f"{out_dir}/table")
+    ev.stage_transition_gaps(played).write.parquet(f"{out_dir}/stage_gaps")
+    scores = score_with_saved_models(spark, spark.read.parquet(f"{out_dir}/table"), kept, spark.read.parquet(f"{out_dir}/stage_gaps"),
+                                     run_dir, f"{out_dir}/scores", targets)
+    oof = spark.read.parquet(f"{run_dir}/oof")
+    threshold = float(evl.best_threshold(evl.threshold_sweep(oof)).first()["threshold"])
+    answers(scores, ev.finished_stages(events), threshold).write.parquet(f"{out_dir}/answers")
+    return spark.read.parquet(f"{out_dir}/answers")
+
+
+def quiz_answer_predictions(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                            settings: tr.TreeSettings | None = None) -> DataFrame:
+    """Each session's quiz answers, predicted from its play up to each stage's closing checkpoint.
+
+    Models and threshold come from a training run that leaves out replayed events too.
+    """
+    *_, run_dir, _ = run_training(spark, data_dir, run_dir, settings, without_replays=True)
+    return predict_answers(spark, read_events(spark, data_dir), data_dir, run_dir, new_work_dir(spark, "answers"))
+
+
 def compare_model_inputs(spark: SparkSession, run_dir: str) -> DataFrame:
     """Per target and position, the input saved at training, the one that scoring uses, and whether they match.
 
