@@ -119,14 +119,12 @@ def compare(rows: DataFrame, threshold: float) -> DataFrame:
             cell = table.column("cell").to_numpy()
             bounds = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(cell)]
             ids, copies, bucket = (table.column(name).to_numpy() for name in ("id", "copies", "bucket"))
-            sizes, labels = (table.column(name).to_numpy() for name in ("dimensions", "label"))
+            labels = table.column("label").to_numpy()
             side = table.column("side").fill_null(-1).to_numpy()
             embeddings, codes = table.column("embedding").combine_chunks(), matrix(table.column("codes"), np.int64)
             found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
             for start, end in zip(bounds, bounds[1:]):
                 here = slice(start, end)
-                if (sizes[here] != sizes[start]).any():
-                    raise ValueError("vectors of one label must have one length")
                 vectors = unit(matrix(embeddings[here], float))
                 linked = (vectors @ vectors.T >= threshold) & (labels[here, None] == labels[None, here])
                 np.fill_diagonal(linked, False)
@@ -150,7 +148,7 @@ def linked_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataF
     id reachable, and ``kept`` marks it. Equal vectors are compared once and
     counted in full. A row without a label, or whose vector is null, empty, zero or
     holds a null or non-finite component, is linked with nothing. Repeated rows
-    count as vectors of their own; an empty table gives no rows; other columns are
+    count as vectors of their own; those of different lengths are never linked; an empty table gives no rows; other columns are
     not read.
     """
     usable = F.expr(
@@ -164,6 +162,8 @@ def linked_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataF
     coded = stored(code_columns(vectors), "lattice-codes")
     filed = coded.select("id", F.explode(F.array_distinct("codes")).alias("bucket"))
     candidates = cells(filed, "bucket", "id", BLOCK_ROWS).join(coded, "id").join(vectors, "id")
+    # Vectors of different lengths are never alike.
+    candidates = candidates.withColumn("cell", F.xxhash64("cell", "dimensions"))
     found = stored(compare(by_cell(candidates), threshold), "linked-vectors")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
