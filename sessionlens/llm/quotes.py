@@ -1,19 +1,20 @@
 """Conversations in reply order, rebuilt from the passages that messages quote.
 
 Lines that start with ``>`` are quotes, nested as deep as they have such marks.
-Every quoted line is normalised, hashed and joined to the first message of its
-conversation that wrote the line itself; the message that most quotes of the
+Every quoted line is normalised, hashed and joined to the latest earlier message
+of its conversation that wrote the line itself; the message that most quotes of the
 outermost level with a known source come from is the one replied to. Quotes are
 then left out of the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.llm.tables import load, stored
 
+TURNS = 4096
 QUOTE_MARKS = r"^((?:[ \t]*>)+)[ \t]?"
 
 
@@ -32,14 +33,30 @@ def own_text(text: Column) -> Column:
     return F.trim(F.array_join(F.filter(F.split(text, "\n"), lambda line: quote_level(line) == 0), "\n"))
 
 
+def with_sources(lines: DataFrame) -> DataFrame:
+    """Quoted ``lines`` with ``reply_to``, the latest earlier turn of the conversation that wrote the passage itself.
+
+    A passage's turns are looked through in blocks of ``TURNS`` numbers, and each
+    block is handed the last writer before it, so that a line which fills a very
+    long conversation is spread over many tasks.
+    """
+    wrote = F.max(F.when(F.col("level") == 0, F.col("turn")))
+    passage = ("conv_id", "passage")
+    blocks = lines.withColumn("block", F.floor(F.col("turn") / TURNS))
+    writers = blocks.groupBy(*passage, "block").agg(wrote.alias("last"))
+    earlier = F.max("last").over(Window.partitionBy(*passage).orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    handed = writers.withColumn("handed", earlier).select(*passage, "block", "handed")
+    before = Window.partitionBy(*passage, "block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    found = blocks.withColumn("near", wrote.over(before)).where("level > 0").join(handed, [*passage, "block"])
+    return found.withColumn("reply_to", F.coalesce("near", "handed")).where("reply_to is not null")
+
+
 def quote_links(messages: DataFrame) -> DataFrame:
     """``(conv_id, turn, reply_to, matched_lines)`` for messages that quote an earlier one of their conversation."""
     lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
-    hashed = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), passage_hash(F.col("line")).alias("passage")).where("passage is not null")
-    written = hashed.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("reply_to"))
-    quoted = hashed.where("level > 0").groupBy("conv_id", "turn", "level", "passage").agg(F.count("*").alias("lines"))
-    found = quoted.join(written, ["conv_id", "passage"]).where("reply_to < turn")
-    matched = found.groupBy("conv_id", "turn", "level", "reply_to").agg(F.sum("lines").alias("matched_lines"))
+    hashed = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), passage_hash(F.col("line")).alias("passage"))
+    counted = hashed.where("passage is not null and turn is not null").groupBy("conv_id", "turn", "level", "passage").agg(F.count("*").alias("lines"))
+    matched = with_sources(counted).groupBy("conv_id", "turn", "level", "reply_to").agg(F.sum("lines").alias("matched_lines"))
     best = matched.groupBy("conv_id", "turn").agg(F.max(F.struct((-F.col("level")).alias("nearness"), "matched_lines", "reply_to")).alias("best"))
     return best.select("conv_id", "turn", "best.reply_to", "best.matched_lines")
 
