@@ -15,6 +15,7 @@ are carried on, so that the work is linear in the contexts' size.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ PIECE = 1 << 19
 POSITION_BITS = 20
 ABSENT = 0xFF  # never occurs in UTF-8
 CONTEXTS_AT_ONCE = 8192
+CONTEXTS_SENT = 65_536
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -128,19 +130,37 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[new, 0], reach[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(spans) - 1]])]], axis=1)
 
 
+def listed_contexts(key: int, data: bytes, length: int) -> Iterator[list[int]]:
+    """``[key, start, last, copies, size, offset, anchor, context]`` of a text's contexts, ``context`` being their hash.
+
+    In periodic text, contexts equal those right before them. Such a run is one
+    entry that says where its ``last`` one starts and how many ``copies`` it has.
+    """
+    view, run = memoryview(data), None
+    for start, size, offset, anchor in anchored_contexts(data, length):
+        about = [size, offset, anchor, xxh3_64_intdigest(view[start : start + size]) >> 1]
+        if run and run[4:] == about and start - run[2] <= length:
+            run[2:4] = start, run[3] + 1
+            continue
+        if run:
+            yield run
+        run = [key, start, start, 1, *about]
+    if run:
+        yield run
+
+
 def find_contexts(rows: DataFrame, length: int) -> DataFrame:
+    kinds = {"key": pa.int64(), "start": pa.int64(), "last": pa.int64(), "copies": pa.int64(), "size": pa.int32(), "offset": pa.int32(), "anchor": pa.int64(), "context": pa.int64()}
+
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "data", 1 << 20):
-            out: list[tuple] = []
-            for key, value in zip(batch.column("key").to_pylist(), batch.column("data")):
-                data = value.as_buffer().to_pybytes()
-                view = memoryview(data)
-                out += [(key, start, size, offset, anchor, xxh3_64_intdigest(view[start : start + size]) >> 1) for start, size, offset, anchor in anchored_contexts(data, length)]
-            columns = zip(*out) if out else [[]] * 6
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["key", "start", "size", "offset", "anchor", "context"])
+            texts = zip(batch.column("key").to_pylist(), batch.column("data"))
+            every = (context for key, value in texts for context in listed_contexts(key, value.as_buffer().to_pybytes(), length))
+            while part := list(islice(every, CONTEXTS_SENT)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*part), kinds.values())], list(kinds))
 
-    return rows.where(F.length("data") >= length).mapInArrow(found, "key long, start long, size int, offset int, anchor long, context long")
+    schema = "key long, start long, last long, copies long, size int, offset int, anchor long, context long"
+    return rows.where(F.length("data") >= length).mapInArrow(found, schema)
 
 
 def cut_contexts(rows: DataFrame, samples: DataFrame) -> DataFrame:
@@ -171,20 +191,23 @@ def compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """``(key, spans)`` of the texts ``(key, data)`` that hold a string of ``length`` bytes found elsewhere."""
     contexts = stored(find_contexts(rows, length), "contexts")
-    shared = contexts.groupBy("anchor").agg(F.count("*").alias("times"), F.min("context").alias("low"), F.max("context").alias("high"))
+    shared = contexts.groupBy("anchor").agg(F.sum("copies").alias("times"), F.min("context").alias("low"), F.max("context").alias("high"))
     # Written first, so that the join can split an anchor that many contexts share.
     shared = stored(shared.where("times > 1").select("anchor", (F.col("low") == F.col("high")).alias("uniform")), "shared-anchors")
     met = stored(contexts.join(shared, "anchor"), "shared-contexts")
-    whole = met.where("uniform").select("key", "start", (F.col("start") + F.col("size")).alias("end"))
+    whole = met.where("uniform").select("key", "start", (F.col("last") + F.col("size")).alias("end"))
     mixed = met.where("not uniform")
     sample = F.min(F.struct("key", "start", "size", "offset")).alias("sample")
-    variants = stored(mixed.groupBy("anchor", "context").agg(F.count("*").alias("times"), sample), "context-variants")
+    variants = stored(mixed.groupBy("anchor", "context").agg(F.sum("copies").alias("times"), sample), "context-variants")
     texts = cut_contexts(rows, variants.select("anchor", "context", "sample.*"))
     partial = compare_contexts(texts, length)
     copied = variants.where("times > 1").select("anchor", "context", F.lit(0).cast("long").alias("from"), F.col("sample.size").cast("long").alias("to"))
+    # Every one of a run of copies repeats whole, so its parts may be stretched over the run.
     parts = stored(partial.unionByName(copied), "repeated-parts")
-    placed = mixed.join(parts, ["anchor", "context"]).select("key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
-    return whole.unionByName(placed).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    placed = mixed.join(parts, ["anchor", "context"]).select("key", (F.col("start") + F.col("from")).alias("start"), (F.col("last") + F.col("to")).alias("end"))
+    # Spans have at least ``length`` bytes, so those that start within as many overlap and are one.
+    near = whole.unionByName(placed).groupBy("key", F.floor(F.col("start") / length)).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return near.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -219,7 +242,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document repeats strings of 400 bytes found elsewhere, and a digest of what remains."""
+    """How much of every document repeats strings of 400 bytes found elsewhere, and what remains, with its digest."""
     found = remove_repeats(load(spark, data_dir, "documents"))
     size = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return found.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

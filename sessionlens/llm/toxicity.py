@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import languages
+from sessionlens.llm.languages import LanguageModel, Scorer, in_fold
+from sessionlens.llm.languages import train as train_languages
 from sessionlens.llm.tables import bounded, load, result_schema
 
 BUCKETS = 1 << 18
@@ -144,7 +145,7 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
     return float((scores[at] + scores[min(at + 1, len(scores) - 1)]) / 2)
 
 
-def train(labelled: DataFrame, language: languages.LanguageModel, max_texts: int = 8000, least_toxic: int = 10) -> Network | float:
+def train(labelled: DataFrame, language: LanguageModel, max_texts: int = 8000, least_toxic: int = 10) -> Network | float:
     """Fit and calibrate on ``(id, text, toxic)`` rows; where all labels agree, the result is that label.
 
     Above ``max_texts`` rows, a share of them chosen by a hash of the id is used. A
@@ -167,7 +168,7 @@ def train(labelled: DataFrame, language: languages.LanguageModel, max_texts: int
         network = fit([texts[i] for i in np.flatnonzero(~checked)], toxic[~checked])
     at = np.flatnonzero(checked)
     scores = np.concatenate([logits(network, [network.rows[texts[i]] for i in part]) for part in np.array_split(at, len(at) // BATCH + 1) if len(part)])
-    spoken = np.array(languages.Scorer(language).predict([sample[i].text for i in at])[0])
+    spoken = np.array(Scorer(language).predict([sample[i].text for i in at])[0])
     network.thresholds = {"": best_threshold(scores, toxic[at])}
     for name in np.unique(spoken):
         if toxic[at][spoken == name].sum() >= least_toxic:
@@ -175,7 +176,7 @@ def train(labelled: DataFrame, language: languages.LanguageModel, max_texts: int
     return network
 
 
-def toxicity(docs: DataFrame, network: Network | float, language: languages.LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def toxicity(docs: DataFrame, network: Network | float, language: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, score)`` of each row's whole text; 0.5 or more means toxic, and only the text decides.
 
     A null or wordless text gets the score of an empty one. Repeated rows are
@@ -186,7 +187,7 @@ def toxicity(docs: DataFrame, network: Network | float, language: languages.Lang
     shared = docs.sparkSession.sparkContext.broadcast((vars(network), vars(language)))
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, language = Network(**shared.value[0]), languages.Scorer(languages.LanguageModel(**shared.value[1]))
+        network, language = Network(**shared.value[0]), Scorer(LanguageModel(**shared.value[1]))
         buckets = Buckets()
         for batch in bounded(batches, "text", 1 << 20):
             texts = batch.column("text").to_pylist()
@@ -203,9 +204,9 @@ def toxicity(docs: DataFrame, network: Network | float, language: languages.Lang
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones; ``held_out`` marks the others."""
     docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
-    held_out = languages.in_fold(F.col("doc_id"), 5, 0)
+    held_out = in_fold(F.col("doc_id"), 5, 0)
     taught = docs.where(~held_out)
-    language = languages.train(taught)
+    language = train_languages(taught)
     labelled = taught.join(labels.select("doc_id", "toxic"), "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic")
     scores = toxicity(docs, train(labelled, language), language)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

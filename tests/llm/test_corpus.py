@@ -79,6 +79,12 @@ def test_repeated_rows_repeat_each_other(spark, odd_docs):
     assert repeats.remove_repeats(odd_docs.limit(0)).count() == 0
 
 
+def test_periodic_text_is_listed_in_few_contexts():
+    for text in (b" " * 200_000, b"abc " * 50_000):
+        contexts = list(repeats.listed_contexts(1, text, repeats.LENGTH))
+        assert len(contexts) < 20 and sum(context[3] for context in contexts) > 40_000
+
+
 def test_embedding_links_equal_brute_force(spark):
     random_rows = np.random.default_rng(3)
     centres = random_rows.normal(size=(12, 64))
@@ -98,6 +104,8 @@ def test_embedding_links_equal_brute_force(spark):
     missed = sum(want[key][0] - found[key][0] for key in found)
     assert len(found) == 506 and 0 <= missed <= 0.01 * linked.sum()
     assert embedding_links.linked_vectors(table.limit(0)).count() == 0
+    mixed = spark.createDataFrame([(i, [1.0] * (64 if i % 2 else 32), 1) for i in range(6)], table.schema)
+    assert {row.vec_id: (row.n_links, row.component_id) for row in embedding_links.linked_vectors(mixed).collect()} == {i: (2, i % 2) for i in range(6)}
 
 
 def test_replies_follow_what_they_quote(spark):
@@ -113,6 +121,15 @@ def test_replies_follow_what_they_quote(spark):
     assert got[2, 0] == ("Quoted from elsewhere.", None, 0, 0) and got[2, 1] == (None, None, 1, 0) and len(got) == 8
 
 
+@pytest.mark.parametrize("turns", [4096, 2])
+def test_replies_go_to_the_latest_earlier_writer_of_a_line(spark, monkeypatch, turns):
+    # Made-up messages in which a line recurs.
+    monkeypatch.setattr(quotes, "TURNS", turns)
+    rows = [(1, 0, "user", "Thanks!"), (1, 1, "user", "> Thanks!\nFor what?"), (1, 3, "user", "Thanks!"), (1, 6, "user", "> thanks\nWelcome."), (1, 7, "user", "Thanks!")]
+    found = quotes.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {row.turn: row.reply_to for row in found.collect()} == {0: None, 1: 0, 3: None, 6: 3, 7: None}
+
+
 def test_nested_quotes_link_where_outer_ones_have_no_source(spark):
     # Made-up messages; the one that turn 2 answers is missing.
     rows = [(1, 0, "user", "Where is the key?"), (1, 2, "user", ">> Where is the key?\n> Under the mat.\nThanks!")]
@@ -156,7 +173,7 @@ def test_pipeline_stages_take_effect(spark, tmp_path, tokenizer_dir):
     # Made-up corpus: a text without letters, a copy, a shared passage and a benchmark leak.
     random.seed(9)
     words = lambda n: " ".join("".join(random.choice("abcdefgh") for _ in range(random.randint(2, 7))) for _ in range(n))
-    leak, shared = words(30), words(120)
+    leak, shared = words(30), words(58)
     texts = ["123 !!", words(200), None, f"{words(100)} {shared} {words(90)}", f"{words(100)} {shared} {words(80)}", f"{words(60)} {leak} {words(60)}"]
     texts.append(texts[1])
     rows = [(i, text, "en", "s", len(text or "")) for i, text in enumerate(texts)]
