@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from sessionlens.llm import decontaminate, languages, pieces, repeats, simhash
 from sessionlens.llm.tables import load, stored
 
+#: About 50 words.
+PASSAGE_BYTES = 280
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose language can't be told: without a text, or without any letter in it."""
@@ -51,10 +54,10 @@ def whole_characters(kept: Column) -> Column:
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes strings of 400 bytes that occur elsewhere out of the texts; a document of which nothing is left goes."""
+    """Takes passages of about 50 words that occur elsewhere out of the texts; a document of which nothing is left goes."""
     others = F.struct(*[name for name in docs.columns if name != "text"])
     about = F.struct(others.alias("others"), F.isnull("text").alias("missing"))
-    found = repeats.remove_repeats(docs.select(about.alias("about"), "text"), id_column="about")
+    found = repeats.remove_repeats(docs.select(about.alias("about"), "text"), PASSAGE_BYTES, id_column="about")
     untouched = F.size("spans") == 0
     text = F.when(untouched, F.col("kept").cast("string")).otherwise(whole_characters(F.col("kept")))
     rest = found.select("about", untouched.alias("untouched"), F.when(~F.col("about.missing"), text).alias("text"))
