@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from sessionlens.llm import decontaminate, languages, pieces, repeats, simhash
 from sessionlens.llm.tables import load, stored
 
-#: About 50 words.
-PASSAGE_BYTES = 280
+#: Nearly all passages of 50 words are longer.
+PASSAGE_BYTES = 240
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
