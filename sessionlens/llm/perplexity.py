@@ -29,7 +29,8 @@ ORDER = 5
 BEGIN, END = " ", "\n"
 #: Entries of a model that a task holds at once, at 12 bytes each.
 MOST_HELD = 8_000_000
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
+GRAMS_AT_ONCE = 500_000
 PART_BYTES = 4 << 20
 #: With this many words a text's fit is as much chance as character, and the band around it about 1.4 times as wide.
 FEW_WORDS = 50
@@ -99,9 +100,39 @@ def levels(words: DataFrame) -> list[DataFrame]:
     return out
 
 
+#: Odd factors, one for each character of an n-gram, that make its key.
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
+
+
+def gram_keys(codes: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
+    """Key of each n-gram, given as a row of code points that ends in zeros if it is short; ``seed`` tells its language."""
+    return ((codes.astype(np.uint64) * FACTORS).sum(axis=1, dtype=np.uint64) ^ np.uint64(seed)).view(np.int64)
+
+
+def code_points(grams: list[str]) -> np.ndarray:
+    return np.array(grams, f"U{ORDER}").view(np.uint32).reshape(-1, ORDER)
+
+
+def language_seed(language: str) -> int:
+    return xxhash.xxh64_intdigest(language.encode())
+
+
+def keyed(rows: DataFrame) -> DataFrame:
+    """``(key, value)`` for rows of ``lang``, ``gram`` and ``value``."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seeds = {language: language_seed(language) for language in batch.column("lang").unique().to_pylist()}
+            seed = np.array([seeds[language] for language in batch.column("lang").to_pylist()], np.uint64)
+            keys = (gram_keys(code_points(batch.column("gram").to_pylist()), 0).view(np.uint64) ^ seed).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("value")], ["key", "value"])
+
+    return rows.select("lang", "gram", "value").mapInArrow(hashed, "key long, value float")
+
+
 @dataclass
 class GramModel:
-    """Log probabilities by the hash of language and n-gram, and log shares left to shorter n-grams by that of a context.
+    """Log probabilities by the key of an n-gram, and log shares left to shorter n-grams by that of a context.
 
     ``turn`` of ``turns`` tells which of the characters before the predicted one it covers.
     """
@@ -118,22 +149,21 @@ class GramModel:
 def gram_models(words: DataFrame) -> Iterator[GramModel]:
     """The model of ``words``, in as many parts as its size asks for."""
     grams = levels(words)
-    before = lambda text: F.expr(f"substring({text}, -1)")
     entries = reduce(DataFrame.unionByName, [level.select("lang", "gram", "context", F.log("p").cast("float").alias("value"), F.log("backoff").cast("float").alias("left")) for level in grams])
-    turns = -(-2 * entries.count() // MOST_HELD) if not entries.isEmpty() else 1
-    turns = 1 if turns < 3 else turns
+    turns = -(-2 * entries.count() // MOST_HELD)
+    turns = turns if turns > 2 else 1
     unknown = {row.lang: float(np.log(row.p)) for row in grams[0].groupBy("lang").agg((F.max("backoff") / (F.count("*") + 1)).alias("p")).collect()}
 
     def arrays(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        table = rows.toArrow()
+        table = keyed(rows).toArrow()
         keys, values = (table.column(i).to_numpy() for i in range(2))
         order = np.argsort(keys)
         return keys[order], values[order]
 
     for turn in range(turns):
-        mine = entries.where((F.col("context") == "") | (F.pmod(F.xxhash64(before("context")), F.lit(turns)) == turn))
-        contexts = mine.where("context != ''").groupBy("lang", "context").agg(F.first("left").alias("left"))
-        yield GramModel(*arrays(mine.select(F.xxhash64("lang", "gram"), "value")), *arrays(contexts.select(F.xxhash64("lang", "context"), "left")), unknown, turn, turns)
+        mine = entries.where((F.col("context") == "") | (F.ascii(F.expr("right(context, 1)")) % turns == turn))
+        contexts = mine.where("context != ''").groupBy("lang", F.col("context").alias("gram")).agg(F.first("left").alias("value"))
+        yield GramModel(*arrays(mine), *arrays(contexts), unknown, turn, turns)
 
 
 def found(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
@@ -149,44 +179,44 @@ class WordScores(dict):
 
     def __init__(self, model: GramModel, language: str):
         super().__init__()
-        self.model, self.language = model, language
-        self.seed = xxhash.xxh64_intdigest(language.encode(), 42)
+        self.model, self.language, self.seed = model, language, language_seed(language)
         self.scores = np.zeros(0)
 
-    def key(self, gram: str) -> int:
-        return xxhash.xxh64_intdigest(gram.encode(), self.seed)
-
-    def covered(self, character: str) -> bool:
-        if self.model.turns == 1:
-            return True
-        one = xxhash.xxh64_intdigest(character.encode(), 42)
-        return (one - (one >> 63 << 64)) % self.model.turns == self.model.turn
-
     def backed_off(self, gram: str) -> float:
         """Log probability of an n-gram that no text holds."""
         if len(gram) == 1:
             return self.model.unknown.get(self.language, 0.0)
-        keys = np.array([self.key(gram[:-1]), self.key(gram[1:])], np.uint64).view(np.int64)
+        keys = gram_keys(code_points([gram[:-1], gram[1:]]), self.seed)
         left = np.nan_to_num(found(self.model.context_keys, self.model.context_values, keys[:1])[0])
         shorter = found(self.model.keys, self.model.values, keys[1:])[0]
         return left + (self.backed_off(gram[1:]) if np.isnan(shorter) else shorter)
 
+    def likelihoods(self, words: list[bytes]) -> np.ndarray:
+        """Log-likelihood of each word: the sum over its characters and its end, as far as the model covers them."""
+        codes = np.frombuffer(b"".join(b" %b\n" % word for word in words).decode().encode("utf-32-le"), np.uint32)
+        starts = np.flatnonzero(codes == ord(BEGIN))
+        word = np.cumsum(codes == ord(BEGIN)) - 1
+        ends = np.flatnonzero(codes != ord(BEGIN))
+        if self.model.turns > 1:
+            ends = ends[codes[ends - 1] % self.model.turns == self.model.turn]
+        sums = np.zeros(len(words))
+        for begin in range(0, len(ends), GRAMS_AT_ONCE):
+            end = ends[begin : begin + GRAMS_AT_ONCE]
+            places = np.maximum(end - ORDER + 1, starts[word[end]])[:, None] + np.arange(ORDER)
+            grams = np.where(places <= end[:, None], codes[np.minimum(places, len(codes) - 1)], 0)
+            values = found(self.model.keys, self.model.values, gram_keys(grams, self.seed))
+            for i in np.flatnonzero(np.isnan(values)):
+                values[i] = self.backed_off("".join(map(chr, grams[i][: end[i] - places[i, 0] + 1])))
+            sums += np.bincount(word[end], values, len(words))
+        return sums
+
     def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Number of each word, the same for equal ones in one call, and its log-likelihood."""
         if len(self) > CACHED_WORDS:
             self.clear()
             self.scores = np.zeros(0)
         new = [word for word in set(words) if word not in self]
-        grams, sizes = [], []
-        for word in new:
-            marked = f"{BEGIN}{word.decode()}{END}"
-            own = [marked[max(0, end - ORDER) : end] for end in range(2, len(marked) + 1) if self.covered(marked[end - 2])]
-            grams += own
-            sizes.append(len(own))
-        values = found(self.model.keys, self.model.values, np.fromiter(map(self.key, grams), np.uint64, len(grams)).view(np.int64))
-        for i in np.flatnonzero(np.isnan(values)):
-            values[i] = self.backed_off(grams[i])
-        sums = np.bincount(np.repeat(np.arange(len(new)), sizes), values, len(new))
+        sums = self.likelihoods(new) if new else np.zeros(0)
         self.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
         self.scores = np.concatenate([self.scores, sums])
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))

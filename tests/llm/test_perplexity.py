@@ -47,7 +47,7 @@ def test_probabilities_after_each_context_sum_to_one(words):
         total = 0.0
         for character in "abcd\nz":
             gram = (context + character)[-perplexity.ORDER :]
-            seen = perplexity.found(model.keys, model.values, np.array([scores.key(gram)], np.uint64).view(np.int64))[0]
+            seen = perplexity.found(model.keys, model.values, perplexity.gram_keys(perplexity.code_points([gram]), scores.seed))[0]
             total += np.exp(scores.backed_off(gram) if np.isnan(seen) else seen)
         assert total == pytest.approx(1, abs=1e-4), context
 
