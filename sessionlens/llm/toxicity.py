@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm.languages import LanguageModel, Scorer, in_fold
+from sessionlens.llm.languages import LONGEST_CACHED, WORD, LanguageModel, Scorer, in_fold
 from sessionlens.llm.languages import train as train_languages
 from sessionlens.llm.tables import bounded, load, result_schema
 
@@ -55,13 +55,13 @@ class Buckets(dict):
         bucket = zlib.crc32(word.encode()) % BUCKETS
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if len(word) <= languages.LONGEST_CACHED:
+        if len(word) <= LONGEST_CACHED:
             self[word] = bucket
         return bucket
 
 
 def word_buckets(text: str | None, buckets: Buckets) -> np.ndarray:
-    words = languages.WORD.findall(text.lower()) if text else []
+    words = WORD.findall(text.lower()) if text else []
     return np.fromiter(map(buckets.__getitem__, words), np.int32, len(words))
 
 
