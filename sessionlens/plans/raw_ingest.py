@@ -100,6 +100,7 @@ EVENT_OUTPUT = "events"
 LABEL_OUTPUT = "labels"
 QUARANTINE_OUTPUT = "quarantine"
 DONE_OUTPUT = "_batches"
+COMPACTED_BATCHES = "_compacted_batches"
 COMPACT_OUTPUT = "compacted"
 
 
@@ -110,16 +111,21 @@ def _label_batches(outcomes: DataFrame, decoded: DataFrame) -> DataFrame:
     return outcomes.join(first, "session_id")
 
 
-def done_batches(spark: SparkSession, out_dir: str) -> set[str]:
+def done_batches(spark: SparkSession, out_dir: str, record: str = DONE_OUTPUT) -> set[str]:
     """Batches recorded as finished under ``out_dir`` (a small table of batch ids)."""
     from pyspark.errors import AnalysisException
     try:
-        rows = spark.read.parquet(f"{out_dir}/{DONE_OUTPUT}").select("batch_id").distinct().collect()
+        rows = spark.read.parquet(f"{out_dir}/{record}").select("batch_id").distinct().collect()
     except AnalysisException:
         return set()
     return {r["batch_id"] for r in rows}
 
 
+def record_batches(pending: DataFrame, out_dir: str) -> None:
+    """Add batches to those recorded as finished."""
+    pending.select("batch_id").write.mode("append").parquet(f"{out_dir}/{DONE_OUTPUT}")
+
+
 def pending_batches(lines: DataFrame, done: Iterable[str], min_lines: int = config.MIN_FILE_LINES) -> DataFrame:
     """Batches not yet done that hold at least one large enough file, with file and line counts."""
     big = rw.large_files(lines, min_lines)
@@ -138,14 +144,17 @@ def write_batches(spark: SparkSession, data_dir: str, out_dir: str, done: Iterab
     partitions of pending batches are written (dynamic partition overwrite),
     so finished batches are never touched; the batch record is appended only
     after the data of those batches is committed. All batches are compacted at the
-    end; without a pending batch nothing is read further or written. ``lines``
-    take the place of the raw_logs table if given.
+    end, which is recorded too: a run stopped before that is made up for by the next
+    one. Otherwise nothing is written without a pending batch. ``lines`` take
+    the place of the raw_logs table if given.
     """
     lines = _raw(spark, data_dir) if lines is None else lines
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     done = sorted(set(done))
     pending = pending_batches(rw.harmonize_layouts(lines), done)
     if pending.isEmpty():
+        if done_batches(spark, out_dir) != done_batches(spark, out_dir, COMPACTED_BATCHES):
+            compact(spark, out_dir)
         return pending
     events, outcomes, quarantined, decoded = converted(spark, data_dir, persist_dir=f"{out_dir}/_work", lines=lines)
     pend_ids = pending.select("batch_id")
@@ -155,7 +164,7 @@ def write_batches(spark: SparkSession, data_dir: str, out_dir: str, done: Iterab
     for df, name in ((events, EVENT_OUTPUT), (labels, LABEL_OUTPUT), (q_batches, QUARANTINE_OUTPUT)):
         (df.join(pend_ids, "batch_id", "left_semi")
          .write.mode("overwrite").partitionBy("batch_id").parquet(f"{out_dir}/{name}"))
-    pending.select("batch_id").write.mode("append").parquet(f"{out_dir}/{DONE_OUTPUT}")
+    record_batches(pending, out_dir)
     compact(spark, out_dir)
     return pending
 
@@ -169,6 +178,7 @@ def compact(spark: SparkSession, out_dir: str, partitions: int | None = None) ->
             df = df.repartition(partitions)
         df.write.mode("overwrite").parquet(f"{out_dir}/{COMPACT_OUTPUT}/{name}")
         result.append(spark.read.parquet(f"{out_dir}/{COMPACT_OUTPUT}/{name}"))
+    spark.read.parquet(f"{out_dir}/{DONE_OUTPUT}").write.mode("overwrite").parquet(f"{out_dir}/{COMPACTED_BATCHES}")
     return result[0], result[1]
 
 

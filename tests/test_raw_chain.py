@@ -75,3 +75,23 @@ def test_restart_writes_only_pending_batches(spark, sf001, tmp_path):
     resumed = spark.read.parquet(f"{out}/events")
     cols = [c for c in full.columns]
     assert rows_of(full.toPandas(), cols) == rows_of(resumed.select(*cols).toPandas(), cols)
+
+
+@pytest.mark.parametrize("step", ["record_batches", "compact"])
+def test_a_stopped_run_is_completed_by_the_next(spark, sf001, tmp_path, monkeypatch, step):
+    def stop(*args, **kwargs):
+        raise InterruptedError(step)
+
+    whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
+    R.raw_log_restart(spark, sf001, out_dir=whole)
+    with monkeypatch.context() as patch:
+        patch.setattr(R, step, stop)
+        with pytest.raises(InterruptedError):
+            R.raw_log_restart(spark, sf001, out_dir=stopped)
+    R.raw_log_restart(spark, sf001, out_dir=stopped)
+    for name in ("events", "labels"):
+        want, got = (spark.read.parquet(f"{out}/compacted/{name}") for out in (whole, stopped))
+        assert got.count() == want.count() > 0
+        assert got.select(*want.columns).exceptAll(want).isEmpty()
+    monkeypatch.setattr(R, "compact", stop)
+    assert R.raw_log_restart(spark, sf001, out_dir=stopped).isEmpty()
