@@ -21,12 +21,12 @@ from sessionlens.functions.columns import clip, fill_placeholder, id_digit_pair,
 SESSION = "session_id"
 STAGE = "level_group"
 ORDER = ("index", "elapsed_time")
-# Rows equal in index and elapsed_time are ordered by their other columns
-# (ascending, nulls first), so that every lag is deterministic. All of them
+# Rows equal in index and elapsed_time are ordered by their other columns in
+# the table's order (ascending, nulls first), so that every lag is deterministic. All of them
 # are needed: among tied rows, the order decides which row receives the step
 # from the previous event, and the rows differ in the columns listed here.
-TIE_BREAK = ("screen_coor_x", "screen_coor_y", "room_coor_x", "room_coor_y", "hover_duration",
-             "event_name", "name", "fqid", "room_fqid", "text_fqid", "text", "page", "level")
+TIE_BREAK = ("event_name", "name", "level", "page", "room_coor_x", "room_coor_y", "screen_coor_x", "screen_coor_y",
+             "hover_duration", "text", "fqid", "room_fqid", "text_fqid")
 
 
 # Rows of a stage are cut into buckets of this many consecutive index values;

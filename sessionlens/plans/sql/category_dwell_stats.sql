@@ -8,7 +8,7 @@ WITH p AS (
          abs(screen_coor_x - lag(screen_coor_x) OVER w) AS location_x_diff,
          abs(screen_coor_y - lag(screen_coor_y) OVER w) AS location_y_diff
   FROM game_events
-  WINDOW w AS (PARTITION BY session_id, level_group ORDER BY index, elapsed_time, screen_coor_x ASC NULLS FIRST, screen_coor_y ASC NULLS FIRST, room_coor_x ASC NULLS FIRST, room_coor_y ASC NULLS FIRST, hover_duration ASC NULLS FIRST, event_name ASC NULLS FIRST, name ASC NULLS FIRST, fqid ASC NULLS FIRST, room_fqid ASC NULLS FIRST, text_fqid ASC NULLS FIRST, text ASC NULLS FIRST, page ASC NULLS FIRST, level ASC NULLS FIRST)
+  WINDOW w AS (PARTITION BY session_id, level_group ORDER BY index, elapsed_time, event_name ASC NULLS FIRST, name ASC NULLS FIRST, level ASC NULLS FIRST, page ASC NULLS FIRST, room_coor_x ASC NULLS FIRST, room_coor_y ASC NULLS FIRST, screen_coor_x ASC NULLS FIRST, screen_coor_y ASC NULLS FIRST, hover_duration ASC NULLS FIRST, text ASC NULLS FIRST, fqid ASC NULLS FIRST, room_fqid ASC NULLS FIRST, text_fqid ASC NULLS FIRST)
 ), cats AS (SELECT * FROM (VALUES ('event_name','checkpoint'),('event_name','cutscene_click'),('event_name','map_click'),('event_name','map_hover'),('event_name','navigate_click'),('event_name','notebook_click'),('event_name','notification_click'),('event_name','object_click'),('event_name','object_hover'),('event_name','observation_click'),('event_name','person_click'),('name','basic'),('name','undefined'),('name','close'),('name','open'),('name','prev'),('name','next')) t(column_name, value)),
 g AS (SELECT DISTINCT session_id, level_group FROM p),
 m AS (SELECT session_id, level_group, 'event_name' AS column_name, event_name AS value, elapsed_time_diff AS d FROM p

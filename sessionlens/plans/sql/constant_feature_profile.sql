@@ -1,7 +1,7 @@
 -- Numeric-summary features that take one value (null counted as a value) in a stage.
 WITH p AS (
   SELECT *, least(greatest(coalesce(elapsed_time - lag(elapsed_time) OVER w, 0), 0), 1000000000) AS elapsed_time_diff
-  FROM game_events WINDOW w AS (PARTITION BY session_id, level_group ORDER BY index, elapsed_time, screen_coor_x ASC NULLS FIRST, screen_coor_y ASC NULLS FIRST, room_coor_x ASC NULLS FIRST, room_coor_y ASC NULLS FIRST, hover_duration ASC NULLS FIRST, event_name ASC NULLS FIRST, name ASC NULLS FIRST, fqid ASC NULLS FIRST, room_fqid ASC NULLS FIRST, text_fqid ASC NULLS FIRST, text ASC NULLS FIRST, page ASC NULLS FIRST, level ASC NULLS FIRST)
+  FROM game_events WINDOW w AS (PARTITION BY session_id, level_group ORDER BY index, elapsed_time, event_name ASC NULLS FIRST, name ASC NULLS FIRST, level ASC NULLS FIRST, page ASC NULLS FIRST, room_coor_x ASC NULLS FIRST, room_coor_y ASC NULLS FIRST, screen_coor_x ASC NULLS FIRST, screen_coor_y ASC NULLS FIRST, hover_duration ASC NULLS FIRST, text ASC NULLS FIRST, fqid ASC NULLS FIRST, room_fqid ASC NULLS FIRST, text_fqid ASC NULLS FIRST)
 ), l AS (
   SELECT session_id, level_group, c.column_name, c.ci, c.v FROM p,
   LATERAL (SELECT * FROM (VALUES ('elapsed_time', 0, elapsed_time::DOUBLE), ('page', 1, page::DOUBLE),
