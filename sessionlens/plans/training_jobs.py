@@ -63,13 +63,18 @@ def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def feature_matrix(spark: SparkSession, events: DataFrame, data_dir: str,
-                   families: Sequence[str] | None = None) -> DataFrame:
+                   families: Sequence[str] | None = None, without_replays: bool = False) -> DataFrame:
     """Long feature matrix of ``events``.
 
     The prepared events are written once, because every family reads them.
+    ``without_replays`` leaves out what follows a stage's closing checkpoint; the
+    steps between events are taken before that.
     """
     path = new_work_dir(spark, "prepared_events")
-    ev.prepare_events(events).write.parquet(path)
+    prepared = ev.prepare_events(events)
+    if without_replays:
+        prepared, events = ev.truncate_after_checkpoint(prepared), ev.truncate_after_checkpoint(events)
+    prepared.write.parquet(path)
     prepared = spark.read.parquet(path)
     return mx.session_feature_matrix(
         prepared, vocab=read_rules(spark, data_dir, "stage_vocab"), pairs=read_rules(spark, data_dir, "milestone_pairs"),
@@ -330,9 +335,13 @@ def run_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
     if with_extra:
         from sessionlens.plans.raw_ingest import merged_training_data
         events, labels = merged_training_data(spark, data_dir, full_only=True)
+        # Written once: the extra sessions are converted from raw lines, and the run reads them many times.
+        merged = new_work_dir(spark, "merged_cohorts")
+        events.write.parquet(f"{merged}/events")
+        labels.write.parquet(f"{merged}/labels")
+        events, labels = spark.read.parquet(f"{merged}/events"), spark.read.parquet(f"{merged}/labels").drop("cohort")
         cohorts = events.select("session_id", "cohort").distinct()
         events = events.drop("cohort")
-        labels = labels.drop("cohort")
     else:
         events, labels, cohorts = _primary_inputs(spark, data_dir)
     if without_replays:
@@ -354,25 +363,47 @@ def chained_cv_training(spark: SparkSession, data_dir: str, run_dir: str | None
     return oof
 
 
-def full_training_run(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                      settings: tr.TreeSettings | None = None, with_extra: bool = False) -> DataFrame:
-    """Whole training job; one row with the chosen threshold, its macro F1 and the primary cell count."""
-    settings = settings or tr.CHAIN_SETTINGS
-    oof, table, kept, run_dir, cohorts = run_training(spark, data_dir, run_dir, settings, with_extra=with_extra)
-    primary_ids = cohorts.filter(F.col("cohort") == co.PRIMARY)
-    cells = evl.primary_cells(oof, primary_ids).persist()
-    sweep = evl.threshold_sweep(cells)
-    threshold = float(evl.best_threshold(sweep).first()["threshold"])
+def save_score(spark: SparkSession, cells: DataFrame, run_dir: str, settings: tr.TreeSettings, data_dir: str) -> dict:
+    """Choose the best threshold over scored cells; write its F1, per target too, and the settings, and return them."""
+    cells = cells.persist()
+    threshold = float(evl.best_threshold(evl.threshold_sweep(cells)).first()["threshold"])
     pooled = evl.pooled_macro_f1(cells, threshold).first()
     evl.per_target_f1(cells, threshold).write.mode("overwrite").parquet(f"{run_dir}/per_target_f1")
     report = {"threshold": threshold, "f1": float(pooled["f1"]), "n_cells": int(pooled["n_cells"]),
               "settings": asdict(settings), "data_dir": data_dir}
     _write_report(spark, run_dir, report)
     cells.unpersist()
-    return spark.createDataFrame([(threshold, float(pooled["f1"]), int(pooled["n_cells"]))],
+    return report
+
+
+def full_training_run(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                      settings: tr.TreeSettings | None = None, with_extra: bool = False) -> DataFrame:
+    """Whole training job; one row with the chosen threshold, its macro F1 and the primary cell count."""
+    settings = settings or tr.CHAIN_SETTINGS
+    oof, _, _, run_dir, cohorts = run_training(spark, data_dir, run_dir, settings, with_extra=with_extra)
+    cells = evl.primary_cells(oof, cohorts.filter(F.col("cohort") == co.PRIMARY))
+    report = save_score(spark, cells, run_dir, settings, data_dir)
+    return spark.createDataFrame([(report["threshold"], report["f1"], report["n_cells"])],
                                  "threshold double, f1 double, n_cells bigint")
 
 
+def extra_cohort_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                          settings: tr.TreeSettings | None = None, targets: Sequence[int] = config.TARGETS) -> DataFrame:
+    """Out-of-fold scores of the primary sessions, from models that fully labelled raw-log sessions help to train.
+
+    ``n_extra`` is the number of such extra sessions that played the target's stage.
+    Their own scores only serve as inputs of later targets.
+    """
+    settings = settings or tr.CHAIN_SETTINGS
+    oof, table, _, run_dir, cohorts = run_training(spark, data_dir, run_dir, settings, with_extra=True, targets=targets)
+    cells = evl.primary_cells(oof, cohorts.filter(F.col("cohort") == co.PRIMARY))
+    evl.oof_matrix(cells).write.mode("overwrite").parquet(f"{run_dir}/primary_matrices")
+    save_score(spark, cells, run_dir, settings, data_dir)
+    played = {r["level_group"]: r["count"] for r in table.filter(F.col("cohort") == co.EXTRA).groupBy("level_group").count().collect()}
+    counts = F.create_map(*[F.lit(x) for q in config.TARGETS for x in (q, played.get(config.stage_of_target(q), 0))])
+    return cells.select("session_id", "target", "fold", "label", "score", counts[F.col("target")].cast("long").alias("n_extra"))
+
+
 def model_diagnostics(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                       settings: tr.TreeSettings | None = None) -> DataFrame:
     """Feature importances and kept tree counts of every fold and target model of a run."""
