@@ -38,10 +38,18 @@ def normalised(text: str | None) -> np.ndarray:
     return data[~(blank & np.concatenate([[True], blank[:-1]]))] if len(data) else data
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """Each ``GRAM`` bytes of ``data`` as one number."""
-    data = np.ascontiguousarray(data)
-    return np.ndarray(max(0, len(data) - GRAM + 1), "<u8", data, strides=(1,)) if len(data) >= GRAM else np.empty(0, "<u8")
+def grams(data: np.ndarray, size: int = GRAM) -> np.ndarray:
+    """Each ``size`` bytes of ``data``, at most eight, as one number."""
+    if len(data) < size:
+        return np.empty(0, "<u8")
+    padded = np.ascontiguousarray(data) if size == 8 else np.concatenate([data, np.zeros(8 - size, np.uint8)])
+    codes = np.ndarray(len(data) - size + 1, "<u8", padded, strides=(1,))
+    return codes if size == 8 else codes & np.uint64((1 << 8 * size) - 1)
+
+
+def gram_size(length: int, edit_share: float) -> int:
+    """The longest q-gram of which an item with all its edits still shares one."""
+    return max(1, min(GRAM, length // (math.floor(length * edit_share) + 1)))
 
 
 def filter_slot(codes: np.ndarray) -> np.ndarray:
@@ -55,12 +63,13 @@ class Items:
     ids: list
     texts: list[np.ndarray]
     edit_share: float
+    gram: int = GRAM
 
     def __post_init__(self) -> None:
         self.sizes = np.array([len(text) for text in self.texts])
         self.edits = np.floor(self.sizes * self.edit_share).astype(np.int64)
-        self.least = np.maximum(1, self.sizes + 1 - GRAM * (self.edits + 1))
-        codes = [grams(text) for text in self.texts]
+        self.least = np.maximum(1, self.sizes + 1 - self.gram * (self.edits + 1))
+        codes = [grams(text, self.gram) for text in self.texts]
         every = np.concatenate(codes)
         order = np.argsort(every, kind="stable")
         self.codes, self.starts = np.unique(every[order], return_index=True)
@@ -72,7 +81,7 @@ class Items:
 
     def shared(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Item, place in the item and place in ``data`` of every q-gram that they share."""
-        codes = grams(data)
+        codes = grams(data, self.gram)
         maybe = np.flatnonzero(self.filter[filter_slot(codes)])
         slot = np.minimum(np.searchsorted(self.codes, codes[maybe]), len(self.codes) - 1)
         same = self.codes[slot] == codes[maybe]
@@ -175,7 +184,10 @@ def search(texts: Iterable[str | None], items: Items) -> dict[tuple[int, int], t
 
 
 def item_blocks(benchmark: DataFrame, id_column: str, text_column: str, edit_share: float, block_bytes: int) -> Iterator[Items]:
-    """The benchmark in blocks of about ``block_bytes``, so that one at a time can be broadcast."""
+    """The benchmark in blocks of about ``block_bytes``, so that one at a time can be broadcast.
+
+    Items too short to share a whole q-gram after all their edits get shorter ones, in blocks of their own.
+    """
     items = benchmark.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text")).alias("size")).first().size or 0
     blocks = max(1, math.ceil(total / block_bytes))
@@ -183,8 +195,10 @@ def item_blocks(benchmark: DataFrame, id_column: str, text_column: str, edit_sha
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
         texts = [(row.id, normalised(row.text)) for row in rows]
         kept = [(key, text) for key, text in texts if len(text) >= GRAM]
-        if kept:
-            yield Items([key for key, _ in kept], [text for _, text in kept], edit_share)
+        sizes = [gram_size(len(text), edit_share) for _, text in kept]
+        for part in ([at for at, size in enumerate(sizes) if size == GRAM], [at for at, size in enumerate(sizes) if size < GRAM]):
+            if part:
+                yield Items([kept[at][0] for at in part], [kept[at][1] for at in part], edit_share, min(sizes[at] for at in part))
 
 
 def contaminated(
@@ -204,7 +218,7 @@ def contaminated(
     arrow_kind = to_arrow_type(item_kind)
     out = docs.sparkSession.createDataFrame([], schema)
     for block in item_blocks(benchmark, item_column, item_text_column, edit_share, block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast((block.ids, block.texts, block.edit_share))
+        shared = docs.sparkSession.sparkContext.broadcast((block.ids, block.texts, block.edit_share, block.gram))
 
         def searched(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             items = Items(*shared.value)
