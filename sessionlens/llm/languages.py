@@ -54,6 +54,15 @@ def item_grams(marked: Column, size: int) -> Column:
     return F.when(F.length(marked) >= size, F.transform(starts, lambda at: F.substring(marked, at, F.lit(size)))).otherwise(F.array().cast("array<string>"))
 
 
+def fair_shares(sizes: dict[str, int], most: int) -> dict[str, float]:
+    """The share of each group's rows to take for ``most`` rows in all: small groups whole, the others evenly."""
+    shares, left = {}, most
+    for done, (name, size) in enumerate(sorted(sizes.items(), key=lambda item: (item[1], item[0]))):
+        taken = min(size, left // (len(sizes) - done))
+        shares[name], left = taken / size, left - taken
+    return shares
+
+
 def train(
     labelled: DataFrame, max_documents: int = 20_000, max_words: int = 100_000, max_grams: int = 50_000,
     id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
@@ -61,7 +70,8 @@ def train(
     """Learn word and n-gram frequencies from labelled texts.
 
     Rows without a text or language teach nothing. Where there are more than
-    ``max_documents``, a share of them chosen by a hash of the id is used. The
+    ``max_documents``, a share of each language's rows chosen by a hash of the id is
+    used, so that a rare language is taken whole. The
     model keeps the most frequent ``max_words`` words and ``max_grams`` n-grams,
     ties in alphabetical order.
     """
@@ -70,8 +80,8 @@ def train(
     ).where("text is not null and language is not null")
     sizes = {row.language: row["count"] for row in known.groupBy("language").count().collect()}
     languages = sorted(sizes)
-    share = min(1.0, max_documents / max(1, sum(sizes.values())))
-    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    shares = F.create_map(*[F.lit(part) for name, share in fair_shares(sizes, max_documents).items() for part in (name, share)])
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < shares[F.col("language")] * (1 << 20)) if sizes else known
     columns = [f"n{i}" for i in range(len(languages))]
     words = stored(
         chosen.select("language", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("item"))
