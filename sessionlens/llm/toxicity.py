@@ -3,8 +3,8 @@
 Words are hashed to embeddings, filters of several widths slide over them, and
 each filter's largest response in the text feeds a logistic output. The network
 is trained in numpy on a bounded sample of labelled texts. The decision threshold
-is calibrated for each language, as recognised from the text alone, and scores
-are shifted so that it lies at 0.5.
+is calibrated for each language, as recognised from the text alone, on all other
+labelled texts, and scores are shifted so that it lies at 0.5.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm.languages import LONGEST_CACHED, WORD, LanguageModel, Scorer, in_fold
 from sessionlens.llm.languages import train as train_languages
-from sessionlens.llm.tables import bounded, load, result_schema
+from sessionlens.llm.tables import bounded, load, result_schema, stored
 
 BUCKETS = 1 << 18
 WIDTHS = (1, 2, 3)
@@ -30,7 +30,8 @@ LEAST_TEXTS = 3
 EPOCHS = 8
 BATCH = 64
 RATE = 0.01
-VALIDATION_SHARE = 0.2
+CALIBRATION_SHARE = 0.2
+STEPS = 64  # calibrated thresholds are multiples of 1/128
 PADDING, RARE = 0, 1
 CACHED_WORDS = 500_000
 
@@ -45,6 +46,7 @@ class Network:
     biases: np.ndarray
     weights: np.ndarray
     offset: np.ndarray
+    fitted: float = 1.0  # the share of labelled texts that it was fitted to, see in_fit
     thresholds: dict[str, float] = field(default_factory=dict)
 
 
@@ -135,55 +137,32 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 0) -> Network:
     return network
 
 
-def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the gap between scores that gives the best F1; the highest of equals."""
-    order = np.argsort(-scores, kind="stable")
-    scores, toxic = scores[order], toxic[order]
-    hits = np.cumsum(toxic)
-    quality = np.where(np.append(scores[1:] != scores[:-1], True), 2 * hits / (np.arange(1, len(toxic) + 1) + toxic.sum()), -1)
-    at = int(quality.argmax())
-    return float((scores[at] + scores[min(at + 1, len(scores) - 1)]) / 2)
+def in_fit(key: Column, share: float) -> Column:
+    """Whether a labelled text belongs to the given share, chosen by a hash of its id."""
+    return F.pmod(F.xxhash64(key, F.lit("toxicity")), F.lit(1 << 20)) < int(share * (1 << 20))
 
 
-def train(labelled: DataFrame, language: LanguageModel, max_texts: int = 8000, least_toxic: int = 10) -> Network | float:
-    """Fit and calibrate on ``(id, text, toxic)`` rows; where all labels agree, the result is that label.
+def learn(labelled: DataFrame, max_texts: int = 8000) -> Network | float:
+    """A network without thresholds, fitted to at most about ``max_texts`` of the ``(id, text, toxic)`` rows.
 
-    Above ``max_texts`` rows, a share of them chosen by a hash of the id is used. A
-    fifth is kept from the fit to calibrate the threshold of every language with at
-    least ``least_toxic`` toxic texts there; other languages share a common one.
+    A fifth or more of the rows is left for the thresholds, unless the others
+    all have one label. Where all labels agree, the result is that label.
     """
     known = labelled.where("toxic is not null")
-    share = min(1.0, max_texts / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1 << 20)) < int(share * (1 << 20))).orderBy("id", "text").collect()
-    toxic = np.array([row.toxic for row in sample], np.float32)
-    if len(set(toxic.tolist())) < 2:
-        return float(toxic.mean()) if len(toxic) else 0.0
-    buckets = Buckets()
-    texts = [word_buckets(row.text, buckets) for row in sample]
-    checked = np.random.default_rng(1).random(len(texts)) < VALIDATION_SHARE
-    if len(set(toxic[~checked].tolist())) < 2 or not toxic[checked].any():
-        checked[:] = True
-        network = fit(texts, toxic)
-    else:
-        network = fit([texts[i] for i in np.flatnonzero(~checked)], toxic[~checked])
-    at = np.flatnonzero(checked)
-    scores = np.concatenate([logits(network, [network.rows[texts[i]] for i in part]) for part in np.array_split(at, len(at) // BATCH + 1) if len(part)])
-    spoken = np.array(Scorer(language).predict([sample[i].text for i in at])[0])
-    network.thresholds = {"": best_threshold(scores, toxic[at])}
-    for name in np.unique(spoken):
-        if toxic[at][spoken == name].sum() >= least_toxic:
-            network.thresholds[str(name)] = best_threshold(scores[spoken == name], toxic[at][spoken == name])
-    return network
-
-
-def toxicity(docs: DataFrame, network: Network | float, language: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, score)`` of each row's whole text; 0.5 or more means toxic, and only the text decides.
-
-    A null or wordless text gets the score of an empty one. Repeated rows are
-    scored one by one; an empty table gives no rows; other columns are not read.
-    """
-    if isinstance(network, float):
-        return docs.select(F.col(id_column), F.lit(network).alias("score"))
+    most = max_texts / max(1, known.count())
+    for share in (min(1 - CALIBRATION_SHARE, most), min(1.0, most)):
+        sample = known.where(in_fit(F.col("id"), share)).orderBy("id", "text").collect()
+        toxic = np.array([row.toxic for row in sample], np.float32)
+        if len(set(toxic.tolist())) == 2:
+            buckets = Buckets()
+            network = fit([word_buckets(row.text, buckets) for row in sample], toxic)
+            network.fitted = share
+            return network
+    return float(toxic.mean()) if len(toxic) else 0.0
+
+
+def raw_scores(docs: DataFrame, network: Network, language: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(id, logit, language)`` of each row's whole text, before any threshold."""
     shared = docs.sparkSession.sparkContext.broadcast((vars(network), vars(language)))
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,20 +172,89 @@ def toxicity(docs: DataFrame, network: Network | float, language: LanguageModel,
             texts = batch.column("text").to_pylist()
             found = logits(network, [network.rows[word_buckets(text, buckets)] for text in texts])
             spoken, _ = language.predict(texts)
-            shift = np.array([network.thresholds.get(name, network.thresholds[""]) for name in spoken])
-            score = 1 / (1 + np.exp(np.clip(shift - found, -500, 500)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score.astype(float))], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found.astype(float)), pa.array(spoken, pa.string())], ["id", "logit", "language"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(scored, result_schema(rows, "score double")).withColumnRenamed("id", id_column)
+    return rows.mapInArrow(scored, result_schema(rows, "logit double, language string")).withColumnRenamed("id", id_column)
+
+
+def best_threshold(levels: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> float:
+    """The middle of the gap between score levels that gives the best F1; the highest of equals.
+
+    A level ``n`` stands for scores from ``n / STEPS`` to ``(n + 1) / STEPS``; levels may repeat.
+    """
+    falling, slot = np.unique(-levels, return_inverse=True)
+    texts, toxic = np.bincount(slot, texts), np.bincount(slot, toxic)
+    at = int((2 * np.cumsum(toxic) / (np.cumsum(texts) + toxic.sum())).argmax())
+    below = 1 - falling[at + 1] if at + 1 < len(falling) else -falling[at]
+    return float(below - falling[at]) / 2 / STEPS
+
+
+def thresholds(scored: DataFrame, least_toxic: int = 10) -> dict[str, float]:
+    """The best threshold of each language with enough toxic texts, and a common one under the empty name.
+
+    ``scored`` has ``logit``, ``language`` and ``toxic`` for any number of texts;
+    only their counts by language and score level leave Spark.
+    """
+    level = F.floor(F.greatest(F.lit(-30.0), F.least(F.lit(30.0), "logit")) * STEPS)
+    rows = scored.groupBy("language", level.alias("level")).agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).collect()
+    names = np.array([row.language for row in rows])
+    levels, texts, toxic = (np.array([row[c] for row in rows], np.int64) for c in ("level", "texts", "toxic"))
+    found = {"": best_threshold(levels, texts, toxic) if toxic.sum() else 0.0}
+    for name in np.unique(names):
+        own = names == name
+        if toxic[own].sum() >= least_toxic:
+            found[str(name)] = best_threshold(levels[own], texts[own], toxic[own])
+    return found
+
+
+def shifted(raw: DataFrame, found: dict[str, float]) -> Column:
+    """Scores from 0 to 1 in which every language's threshold lies at 0.5."""
+    known = F.create_map(*[F.lit(part) for item in found.items() for part in item])
+    return 1 / (1 + F.exp(F.coalesce(known[raw["language"]], F.lit(found[""])) - raw["logit"]))
+
+
+def train(labelled: DataFrame, language: LanguageModel, max_texts: int = 8000, least_toxic: int = 10) -> Network | float:
+    """A network fitted to a bounded share of the ``(id, text, toxic)`` rows and calibrated on all others.
+
+    Languages with fewer than ``least_toxic`` toxic texts among those share a common
+    threshold. Where all labels agree, the result is that label.
+    """
+    network = learn(labelled, max_texts)
+    if isinstance(network, Network):
+        others = labelled.where("toxic is not null").where(~in_fit(F.col("id"), network.fitted))
+        # The label travels beside the id, since ids may repeat.
+        keyed = others.select(F.struct("id", "toxic").alias("id"), "text")
+        network.thresholds = thresholds(raw_scores(keyed, network, language, "id").select("logit", "language", "id.toxic"), least_toxic)
+    return network
+
+
+def toxicity(docs: DataFrame, network: Network | float, language: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(id, score)`` of each row's whole text; 0.5 or more means toxic, and only the text decides.
+
+    A null or wordless text gets the score of an empty one. Repeated rows are
+    scored one by one; an empty table gives no rows; other columns are not read.
+    """
+    if isinstance(network, float):
+        return docs.select(F.col(id_column), F.lit(network).alias("score"))
+    raw = raw_scores(docs, network, language, id_column, text_column)
+    return raw.select(F.col(id_column), shifted(raw, network.thresholds).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from four fifths of the labelled ones; ``held_out`` marks the others."""
-    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    """Toxicity of every document, learned from four fifths of the labelled ones; ``held_out`` marks the others.
+
+    All documents are scored once; the thresholds come from those scores too.
+    """
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = in_fold(F.col("doc_id"), 5, 0)
     taught = docs.where(~held_out)
     language = train_languages(taught)
-    labelled = taught.join(labels.select("doc_id", "toxic"), "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic")
-    scores = toxicity(docs, train(labelled, language), language)
+    network = learn(taught.join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic"))
+    if isinstance(network, Network):
+        raw = stored(raw_scores(docs, network, language), "toxicity-scores")
+        others = raw.where(~held_out & ~in_fit(F.col("doc_id"), network.fitted)).join(labels.where("toxic is not null"), "doc_id")
+        scores = raw.select("doc_id", shifted(raw, thresholds(others)).alias("score"))
+    else:
+        scores = docs.select("doc_id", F.lit(network).alias("score"))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

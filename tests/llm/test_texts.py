@@ -46,6 +46,12 @@ def test_languages_of_known_and_unseen_words(spark, odd_docs):
     assert {row.lang_pred for row in languages.identify(asked, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_sampled_whole():
+    shares = languages.fair_shares({"en": 10_000, "de": 600, "is": 5}, 1000)
+    assert shares["is"] == 1 and shares["de"] == 497 / 600 and shares["en"] == 498 / 10_000
+    assert languages.fair_shares({"en": 3, "de": 4}, 100) == {"en": 1, "de": 1} and languages.fair_shares({}, 5) == {}
+
+
 def test_held_out_languages(spark, sf001):
     found = languages.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
@@ -67,6 +73,17 @@ def test_leaks_are_found_up_to_the_edit_budget(spark, odd_docs):
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_with_all_their_edits(spark):
+    # Made-up items of 12, 21 and 30 characters, with one edit in every ten, spread as evenly as they can be.
+    items = ["orange kites", "seven quiet grey foxes"[:21], "a painted boat under the bridge"[:30]]
+    edited = [items[0][:6] + "7" + items[0][7:], items[1][:7] + "9" + items[1][8:14] + "9" + items[1][15:],
+              items[2][:7] + "9" + items[2][8:15] + "9" + items[2][16:23] + "9" + items[2][24:]]
+    docs = spark.createDataFrame([(i, f"before {text} after") for i, text in enumerate(edited)] + [(9, "nothing of the kind")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(row.doc_id, row.item_id, row.edits) for row in decontaminate.contaminated(docs, benchmark).collect()}
+    assert found == {(0, 0, 1), (1, 1, 2), (2, 2, 3)}
+
+
 def test_cut_off_items_count_for_the_text_that_holds_them():
     # Made-up item; the texts hold it without its first or last characters, next to texts without it.
     item = "the quick brown fox jumps over the lazy dog while seven wizards watch from a distant hill"
@@ -90,6 +107,14 @@ def test_alignment_equals_edit_distance():
         assert decontaminate.aligned(item, data, -30, 30)[0] == row.min()
 
 
+def test_thresholds_give_each_language_its_best_f1(spark):
+    # Made-up scores: toxic texts start at 2 in one language and at -1 in the other; a third has too few.
+    rows = [(i / 10, "en", int(i >= 20)) for i in range(-50, 50)] + [(i / 10, "de", int(i >= -10)) for i in range(-50, 50)] + [(9.0, "fr", 1)]
+    found = toxicity.thresholds(spark.createDataFrame(rows, "logit double, language string, toxic int"))
+    assert set(found) == {"", "en", "de"} and 1.9 < found["en"] <= 2 and -1.1 < found["de"] <= -1
+    assert toxicity.thresholds(spark.createDataFrame([], "logit double, language string, toxic int")) == {"": 0.0}
+
+
 def test_toxic_words_are_learned_for_unseen_texts(spark, odd_docs):
     # Made-up texts: those that hold "grumbug" are labelled toxic.
     words = np.random.default_rng(1).integers(0, 60, (600, 12))
