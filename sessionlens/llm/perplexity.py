@@ -271,14 +271,19 @@ def measured(docs: DataFrame, models: Iterable[GramModel], id_column: str, text_
         def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, known = GramModel(**shared.value), {}
             for batch in bounded(batches, "text"):
-                out = []
-                for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                    text = (text or "").encode()
+                texts = [(text or "").encode() for text in batch.column("text").to_pylist()]
+                words = [text.split() for text in texts]
+                languages = batch.column("lang").to_pylist()
+                out: list = [None] * len(texts)
+                for language in set(languages):
                     if language not in known:
                         known[language] = WordScores(model, language)
-                    words = text.split()
-                    numbers, likelihoods = known[language].of(words)
-                    out.append((len(words), *text_counts(text), repeated_words(numbers), float(likelihoods.sum())))
+                    mine = [at for at, other in enumerate(languages) if other == language]
+                    numbers, likelihoods = known[language].of([word for at in mine for word in words[at]])
+                    ends = np.cumsum([len(words[at]) for at in mine])
+                    for at, end in zip(mine, ends.tolist()):
+                        own = slice(end - len(words[at]), end)
+                        out[at] = (len(words[at]), *text_counts(texts[at]), repeated_words(numbers[own]), float(likelihoods[own].sum()))
                 columns = [pa.array(column) for column in zip(*out)]
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), *columns], ["id", "lang", *COUNTS, "likelihood"])
 
