@@ -3,10 +3,10 @@
 import pytest
 
 from compare import compare, duck
-from sessionlens.plans import event_features, labels_eval, raw_ingest, training_jobs
+from sessionlens.plans import event_features, labels_eval, raw_ingest, source_checks, training_jobs
 from sessionlens.plans import sql as expected_sql
 
-MODULES = (event_features, labels_eval, raw_ingest, training_jobs)
+MODULES = (event_features, labels_eval, raw_ingest, source_checks, training_jobs)
 
 
 def job(name):
