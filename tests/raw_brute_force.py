@@ -184,3 +184,29 @@ def outcomes(dec: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
             correct = None if not ok else (0.0 if fail else 1.0)
             rows.append((f"{sid}_q{t}", sid, t, correct))
     return pd.DataFrame(rows, columns=["session_key", "session_id", "target", "correct"])
+
+
+def conform(rebased: pd.DataFrame) -> pd.DataFrame:
+    """Cleaned lines in the shape of the event log."""
+    rows = []
+    for r in rebased.to_dict("records"):
+        named = r["type"] is not None and r["subtype"] is not None
+        span = None if r["start_time"] is None or r["end_time"] is None else r["end_time"] - r["start_time"]
+        stage = None if r["level"] is None else next((s for top, s in ((4, "0-4"), (12, "5-12"), (22, "13-22")) if r["level"] <= top), None)
+        rows.append({
+            **{c: r[c] for c in ("session_id", "index", "elapsed_time", "name", "level", "page", "room_fqid", "text_fqid", "fullscreen", "hq", "music")},
+            "event_name": "checkpoint" if r["type"] == "checkpoint" else f"{r['subtype']}_{r['type']}" if named else None,
+            "room_coor_x": r["room_x"], "room_coor_y": r["room_y"], "screen_coor_x": r["screen_x"], "screen_coor_y": r["screen_y"],
+            "hover_duration": span, "level_group": stage,
+            "text": None if r["text"] == "null" else r["text"], "fqid": None if r["fqid"] == "0" else r["fqid"]})
+    return pd.DataFrame(rows, dtype=object)
+
+
+def dialects(raw: pd.DataFrame) -> pd.DataFrame:
+    """Each file's share of payloads with a double-quoted key, and what it says about the file."""
+    rows = []
+    for path, lines in raw.groupby("file_path"):
+        payloads = [a if isinstance(a, str) else b for a, b in zip(lines["event_data"], lines["event_data_complex"])]
+        share = sum(isinstance(p, str) and '"fqid"' in p for p in payloads) / len(payloads)
+        rows.append((path, share, "python" if share < 0.7 else "json"))
+    return pd.DataFrame(rows, columns=["file_path", "json_share", "dialect"])

@@ -51,6 +51,24 @@ def test_outcomes(spark, case):
     assert same(R.derive_outcome_labels(spark, d), expected, ["session_key", "session_id", "target", "correct"])
 
 
+def test_conformed_events(spark, case):
+    d, _, _, stages, _ = case
+    assert same(R.conform_raw_events(spark, d), ref.conform(stages["rebased"].astype(object).where(stages["rebased"].notna(), None)), R.EVENT_COLUMNS)
+
+
+def test_payload_dialects(spark, case):
+    d, *_ = case
+    assert same(R.payload_dialect_by_file(spark, d), ref.dialects(pd.read_parquet(f"{d}/raw_logs.parquet")), ["file_path", "json_share", "dialect"])
+
+
+def test_session_cohorts(spark, case):
+    d, _, _, stages, _ = case
+    primary = set(pd.read_parquet(f"{d}/game_events.parquet").session_id)
+    expected = {s: "primary" if s in primary else "extra" for s in primary | set(stages["rebased"].session_id)}
+    rows = R.session_cohorts(spark, d).collect()
+    assert len(rows) == len(expected) and {r.session_id: r.cohort for r in rows} == expected
+
+
 def test_conversion_writes_batches_and_restart_adds_nothing(spark, sf001, tmp_path):
     out = str(tmp_path / "run")
     events = R.raw_log_conversion(spark, sf001, out)
