@@ -69,7 +69,7 @@ def value_lists(events: DataFrame, closing: Mapping[str, str] = config.CLOSING_C
 def text_repairs(event_texts: DataFrame, raw_texts: DataFrame, known: DataFrame) -> DataFrame:
     """Each distinct mis-encoded ``text`` of two sources with its readable form, its rows in either, and the repair ``known`` for it.
 
-    Texts are counted first, so each is decoded once however often it occurs.
+    Plain ASCII lines are left out at once, and the readable form is built once per distinct text.
     """
     both = event_texts.select("text", F.lit(1).alias("e"), F.lit(0).alias("r")).unionByName(
         raw_texts.select("text", F.lit(0).alias("e"), F.lit(1).alias("r")))
