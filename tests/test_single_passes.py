@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sessionlens.operators import cohorts as co
 from sessionlens.operators import raw as rw
 from sessionlens.plans import raw_ingest
 from sessionlens.sources.tables import RAW_LOG_SCHEMA
@@ -36,3 +37,14 @@ def test_lines_are_not_shuffled_to_skip_small_files(spark, tmp_path, small_broad
     kept = rw.skip_small_files(rw.harmonize_layouts(spark.read.schema(RAW_LOG_SCHEMA).parquet(str(tmp_path / "lines"))))
     assert "BroadcastHashJoin" in plan(kept) and "SortMergeJoin" not in plan(kept)
     assert {r["file_path"]: r["count"] for r in kept.groupBy("file_path").count().collect()} == {"a": 10_000, "b": 10_000}
+
+
+def test_extra_events_are_not_shuffled_to_find_their_sessions(spark, tmp_path, small_broadcasts):
+    events = spark.range(20_000).select((F.col("id") % 4).alias("session_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    events.write.parquet(str(tmp_path / "events"))
+    stored = spark.read.parquet(str(tmp_path / "events"))
+    labels = spark.createDataFrame([(s, 1, 1) for s in range(4)], "session_id long, target int, label int")
+    merged, _ = co.merge_cohorts(stored.where("session_id < 2"), labels, stored, labels)
+    assert "SortMergeJoin" not in plan(merged)
+    assert {(r.session_id, r.cohort): r["count"] for r in merged.groupBy("session_id", "cohort").count().collect()} == {
+        (0, co.PRIMARY): 5_000, (1, co.PRIMARY): 5_000, (2, co.EXTRA): 5_000, (3, co.EXTRA): 5_000}
