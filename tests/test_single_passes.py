@@ -13,7 +13,7 @@ def plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [raw_ingest.merge_extra_cohort])
+@pytest.mark.parametrize("job", [raw_ingest.merge_extra_cohort, raw_ingest.trim_closing_dialogue])
 def test_jobs_on_raw_lines_decode_them_once(spark, sf001, job):
     assert "from_json" not in plan(job(spark, sf001))
 
