@@ -10,7 +10,7 @@ from sessionlens.operators import labels as lb
 from sessionlens.operators.agreement import column_agreement
 from sessionlens.operators.events import finished_stages
 from sessionlens.plans.raw_ingest import converted, decode_raw_payloads
-from sessionlens.runtime import new_work_dir
+from sessionlens.runtime import new_work_dir, written
 from sessionlens.sources.tables import EVENT_COLUMNS, read_events, read_labels, read_rules, table_path
 
 EVENT_KEYS = ("session_id", "index")
@@ -24,7 +24,7 @@ def conversion_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events, outcomes, _, _ = converted(spark, data_dir, persist_dir=new_work_dir(spark, "conversion_agreement"))
     official = read_events(spark, data_dir)
-    shared = official.select("session_id").distinct().join(outcomes.select("session_id").distinct(), "session_id")
+    shared = written(official.select("session_id").distinct().join(outcomes.select("session_id").distinct(), "session_id"), "shared_sessions")
 
     def of_shared(rows: DataFrame) -> DataFrame:
         return rows.join(shared, "session_id", "left_semi")

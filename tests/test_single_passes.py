@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.operators import cohorts as co
 from sessionlens.operators import raw as rw
-from sessionlens.plans import raw_ingest
+from sessionlens.plans import raw_ingest, source_checks
 from sessionlens.sources.tables import RAW_LOG_SCHEMA
 
 
@@ -48,3 +48,9 @@ def test_extra_events_are_not_shuffled_to_find_their_sessions(spark, tmp_path, s
     assert "SortMergeJoin" not in plan(merged)
     assert {(r.session_id, r.cohort): r["count"] for r in merged.groupBy("session_id", "cohort").count().collect()} == {
         (0, co.PRIMARY): 5_000, (1, co.PRIMARY): 5_000, (2, co.EXTRA): 5_000, (3, co.EXTRA): 5_000}
+
+
+def test_agreement_moves_no_rows_to_find_shared_sessions(spark, sf001, small_broadcasts):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8000")
+    joins = [line for line in plan(source_checks.conversion_agreement(spark, sf001)).split("\n") if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
