@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.operators import cohorts as co
+from sessionlens.operators import events as ev
 from sessionlens.operators import raw as rw
 from sessionlens.plans import raw_ingest, source_checks
 from sessionlens.sources.tables import RAW_LOG_SCHEMA
+from test_edge_cases import events_df
 
 
 def plan(frame) -> str:
@@ -54,3 +56,14 @@ def test_agreement_moves_no_rows_to_find_shared_sessions(spark, sf001, small_bro
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8000")
     joins = [line for line in plan(source_checks.conversion_agreement(spark, sf001)).split("\n") if "LeftSemi" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_quality_report_sorts_and_groups_no_whole_rows(spark):
+    rows = [{"index": i, "elapsed_time": t, "text": "made-up line"} for i, t in ((0, 5), (1, 9), (1, 9), (1, 7), (2, 3), (3, None))]
+    events = events_df(spark, rows)
+    assert ev.clock_reversals(events).first().clock_reversal == 1
+    sorts = [line for line in plan(ev.clock_reversals(events)).split("\n") if "Sort " in line]
+    assert sorts and not any("text" in line for line in sorts)
+    assert ev.repeated_rows(events).first().repeated_row == 1
+    counts = {r.check_name: r.n_rows for r in ev.quality_checks(events).collect()}
+    assert counts["clock_reversal"] == 1 and counts["repeated_row"] == 1 and len(counts) == 8
