@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.operators import cohorts as co
 from sessionlens.operators import events as ev
+from sessionlens.operators import features as fe
 from sessionlens.operators import raw as rw
 from sessionlens.plans import raw_ingest, source_checks
 from sessionlens.sources.tables import RAW_LOG_SCHEMA
@@ -67,3 +68,8 @@ def test_quality_report_sorts_and_groups_no_whole_rows(spark):
     assert ev.repeated_rows(events).first().repeated_row == 1
     counts = {r.check_name: r.n_rows for r in ev.quality_checks(events).collect()}
     assert counts["clock_reversal"] == 1 and counts["repeated_row"] == 1 and len(counts) == 8
+
+
+def test_events_build_one_entry_per_column_not_per_value(spark):
+    entries, grid = fe._category_entries(("map_click", "checkpoint", "map_hover"), ("basic", "close"))
+    assert len(entries) == 2 and len(grid) == 5
