@@ -35,7 +35,9 @@ def widen(long: DataFrame, always: list[str]) -> DataFrame:
     # One name per feature of the matrix, whose number depends on the rule tables alone.
     others = sorted({r["feature"] for r in kept.select("feature").distinct().collect()} - set(always))
     features = always + others
-    marked = long.join(F.broadcast(kept.withColumn("_kept", F.lit(True))), ["level_group", "feature"], "left")
+    # Most values of a matrix are null. Of those, the one feature that every session and stage has keeps their rows.
+    filled = long.where(F.col("value").isNotNull() | (F.col("feature") == always[0]))
+    marked = filled.join(F.broadcast(kept.withColumn("_kept", F.lit(True))), ["level_group", "feature"], "left")
     wide = (marked.withColumn("value", F.when(F.col("_kept"), F.col("value")))
             .groupBy(*mx.KEYS).pivot("feature", features).agg(F.max("value")))
     return wide.toDF(*mx.KEYS, *map(column_name, features))

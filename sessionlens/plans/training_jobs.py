@@ -73,7 +73,7 @@ def feature_matrix(spark: SparkSession, events: DataFrame, data_dir: str,
     path = new_work_dir(spark, "prepared_events")
     prepared = ev.prepare_events(events)
     if without_replays:
-        prepared, events = ev.truncate_after_checkpoint(prepared), ev.truncate_after_checkpoint(events)
+        prepared, events = ev.truncate_after_checkpoint(prepared, log=events), ev.truncate_after_checkpoint(events)
     prepared.write.parquet(path)
     prepared = spark.read.parquet(path)
     return mx.session_feature_matrix(

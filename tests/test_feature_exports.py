@@ -38,3 +38,9 @@ def test_wide_features_leave_out_replays(spark, sf001):
         want.loc[part.index, dropped] = np.nan
     assert got.index.equals(want.sort_index().index)
     np.testing.assert_allclose(got.to_numpy(), want.sort_index()[SUMMARY].to_numpy(), rtol=1e-9)
+
+
+def test_a_stage_without_any_value_keeps_its_row(spark):
+    rows = [(s, "0-4", name, value) for s, value in ((1, 1.0), (2, 2.0), (3, None)) for name in ("a", "b")]
+    wide = X.widen(spark.createDataFrame(rows, "session_id long, level_group string, feature string, value double"), ["a"])
+    assert sorted(map(tuple, wide.collect())) == [(1, "0-4", 1.0, 1.0), (2, "0-4", 2.0, 2.0), (3, "0-4", None, None)]

@@ -73,3 +73,22 @@ def test_quality_report_sorts_and_groups_no_whole_rows(spark):
 def test_events_build_one_entry_per_column_not_per_value(spark):
     entries, grid = fe._category_entries(("map_click", "checkpoint", "map_hover"), ("basic", "close"))
     assert len(entries) == 2 and len(grid) == 5
+
+
+def test_steps_and_cuts_look_at_few_whole_rows(spark, small_broadcasts):
+    # Made-up stages: one is replayed after its checkpoint, one has none, and one spans two ranges of the index.
+    rows = [{"index": i, "elapsed_time": 10 * i, "fqid": "act1_end_c" if i == 2 else "desk"} for i in range(5)]
+    rows += [{"session_id": 2, "index": i, "elapsed_time": 10 * i} for i in (0, 1, 250_000)]
+    events = events_df(spark, rows)
+    kept = ev.truncate_after_checkpoint(events)
+    assert "BroadcastHashJoin" in plan(kept) and "SortMergeJoin" not in plan(kept)
+    assert sorted((r.session_id, r["index"]) for r in kept.collect()) == [(1, 0), (1, 1), (1, 2), (2, 0), (2, 1), (2, 250_000)]
+    steps = ev.add_steps(events)
+    assert "BroadcastHashJoin" in plan(steps)
+    assert {(r.session_id, r["index"]): r.time_step for r in steps.collect() if r.session_id == 2} == {(2, 0): None, (2, 1): 10, (2, 250_000): 2_499_990}
+
+
+def test_event_keys_are_found_without_a_function_per_element(spark):
+    prepared = ev.prepare_events(events_df(spark, [{"index": 0, "elapsed_time": 0}]))
+    for stats in (fe.movement_stats, fe.category_dwell_stats, fe.level_dwell_stats, fe.keyword_group_dwell):
+        assert "lambda" not in plan(stats(prepared))
