@@ -13,6 +13,8 @@ DECODABLE = [
     '{"text": "x"}', '{"text": "x"}\n', '\t {"text": null, "level": 3}', "{'text': 'it is None', 'level': None}",
     "{\"text\": \"it's\", 'level': None}", "{'text': 'a', 'room_coor': (1.5, 2)}", "{'text': 'a(b,)', 'room_coor': (1,)}",
     r"{'text': '\U000f0000 \U0001F600 \\U0001F600'}", r"{'text': 'a\q \\q \/ \x41 \\x41 \a'}", r'{"text": "a\/b : None é"}', "{}",
+    "{'text': 'None, (True,)', 'room_coor': ('1', '2', ), 'level': None, 'hq': False}", "{'room_coor': ['1' , '2'], 'text': \"'None'\", 'hq': (True, None)}",
+    "{'text': 'a', 'more': [" + "'None', None, " * 50_000 + "'x']}",
     "{'text': '" + LONG + "'}", '{"text": "' + LONG + '"}',
 ]
 BROKEN = ['{"text": "x"} garbage }', '{"text": "x"}{"text": "y"}', '{"text": "x"}, {}', '{"text": "x', "{'text': 'x", "[]", "null", "", "3", None, "{'text'"]
@@ -44,3 +46,10 @@ def test_values_equal_pythons_own(decoded, i):
 @pytest.mark.parametrize("i", range(len(BROKEN)))
 def test_incomplete_or_surplus_text_does_not_decode(decoded, i):
     assert decoded[len(DECODABLE) + i] is None
+
+
+def test_only_words_between_strings_are_split_off(spark):
+    """A literal is cut where it differs from JSON, not at each of its strings."""
+    payload = "{'name': 'basic', 'fqid': None, 'text': 'None (yet)', 'level': 3, 'room_coor': [1.5, 2], 'hq': True}"
+    tokens = spark.range(1).select(F.regexp_extract_all(F.lit(payload), F.lit(pl._TOKEN), 0)).first()[0]
+    assert tokens == ["{'name': 'basic', 'fqid': ", "None, ", "'text': 'None (yet)', 'level': 3, 'room_coor': [1.5, 2], 'hq': ", "True}"]
